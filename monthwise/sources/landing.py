@@ -91,7 +91,8 @@ def registered_snapshots(catalog: DataFrame, series_catalog: DataFrame) -> DataF
     return snapshots(catalog).join(keys, "series_key", "left_semi")
 
 
-_NEWEST = F.struct("modified_at", "path")
+def _newest() -> Column:
+    return F.struct("modified_at", "path")
 
 
 def choose_latest(registered: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def choose_latest(registered: DataFrame) -> DataFrame:
     ``max_by`` aggregates map-side, so a series delivered in every run does
     not gather its files in one task.
     """
-    chosen = registered.groupBy("series_key").agg(F.max_by(F.struct(*registered.columns), _NEWEST).alias("s"))
+    chosen = registered.groupBy("series_key").agg(F.max_by(F.struct(*registered.columns), _newest()).alias("s"))
     return chosen.select("s.*")
 
 
@@ -149,6 +150,16 @@ def from_data_start(records: DataFrame, files: DataFrame) -> DataFrame:
     return records.join(starts, "file_id", "inner").where(F.col("record_no") >= F.col("data_start")).drop("data_start")
 
 
+def data_start_records(files: DataFrame, file_records: DataFrame) -> DataFrame:
+    """Records of ``files`` at or after each file's data start, in one join.
+
+    Files without a data start give no records.
+    """
+    starts = files.select("series_key", "file_id", "data_start").where(F.col("data_start").isNotNull())
+    joined = file_records.join(starts, "file_id", "inner")
+    return joined.where(F.col("record_no") >= F.col("data_start")).drop("data_start")
+
+
 def read_snapshot_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read raw headerless snapshot CSV files as records.
 

@@ -54,3 +54,9 @@ def medium_folder() -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="monthwise-case-")
+
+
+@pytest.fixture(scope="session")
+def odd_folder() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
