@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions import calendar_columns, coerce_date, coerce_numeric, fits_storage_decimal, null_non_finite, to_storage_decimal
+from monthwise.functions import STORAGE_DECIMAL, calendar_columns, coerce_date, coerce_numeric, fits_storage_decimal, null_non_finite, to_storage_decimal
 
 MEASURES = ("value", "yoy_change", "rolling_3m")
 SERIES_FIELDS = ("series_key", "series_id", "series_name", "unit", "source")
@@ -50,12 +50,17 @@ def finite_measures(kept: DataFrame) -> DataFrame:
     )
 
 
-def storage_measures(kept: DataFrame) -> DataFrame:
-    """The three measures as ``DECIMAL(18,6)``; overflow fails the job."""
+def storage_measures(kept: DataFrame, strict: bool = True) -> DataFrame:
+    """The three measures as ``DECIMAL(18,6)``.
+
+    When ``strict``, an overflow fails the job; otherwise an overflowing
+    measure becomes null, which only a refused load uses for its report.
+    """
     finite = finite_measures(kept)
+    cast = to_storage_decimal if strict else (lambda c: c.try_cast(STORAGE_DECIMAL))
     return finite.select(
         *[c for c in finite.columns if c not in MEASURES],
-        *[to_storage_decimal(F.col(m)).alias(m) for m in MEASURES],
+        *[cast(F.col(m)).alias(m) for m in MEASURES],
     )
 
 
@@ -100,10 +105,10 @@ def first_lines(kept: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_fact(kept: DataFrame) -> DataFrame:
+def dedupe_fact(kept: DataFrame, strict: bool = True) -> DataFrame:
     """One fact row per series and date, from the first line; measures as stored decimals."""
     first = first_lines(kept)
-    return storage_measures(first.select("series_key", "date_id", *MEASURES))
+    return storage_measures(first.select("series_key", "date_id", *MEASURES), strict)
 
 
 def fact_conflicts(kept: DataFrame) -> DataFrame:
@@ -143,6 +148,6 @@ class Star:
         }
 
 
-def build_star(kept: DataFrame) -> Star:
+def build_star(kept: DataFrame, strict: bool = True) -> Star:
     """All three tables from the kept lines."""
-    return Star(build_dim_series(kept), build_dim_date(kept), dedupe_fact(kept))
+    return Star(build_dim_series(kept), build_dim_date(kept), dedupe_fact(kept, strict))

@@ -43,6 +43,8 @@ def read_long_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("escape", '"')
             .option("nullValue", "\u0000")
             .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     except AnalysisException as error:
