@@ -222,3 +222,9 @@ SELECT a.run_stamp, a.series_key, count(DISTINCT a.attempt_id) AS attempts,
        a.series_key IN (SELECT series_key FROM series_catalog) AS registered
 FROM attempts a JOIN latest l USING (run_stamp, series_key)
 GROUP BY a.run_stamp, a.series_key"""
+
+ARCHIVE_SNAPSHOTS_SQL = f"""WITH {_PRELUDE}
+SELECT c.series_key, c.snapshot_ts, CAST(c.snapshot_ts AS DATE) AS snapshot_date, r.file_id, r.record_no,
+       r.cell_1, r.cell_2, r.cell_3
+FROM catalog c JOIN file_records r USING (file_id)
+WHERE c.is_snapshot"""
