@@ -132,12 +132,18 @@ def with_row_features(
     group: Sequence[str] = ("series_key",),
     order: Sequence[str] = ("date", "record_no"),
     max_window_rows: int = MAX_WINDOW_GROUP_ROWS,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Add ``yoy_change`` and ``rolling_3m`` per group, choosing the plan by size.
 
     Groups up to ``max_window_rows`` rows use one sorted window per group;
     otherwise :func:`spread_row_features` keeps every task bounded.
+    ``size_bound``, a known upper bound on any group's rows (such as the
+    record count of the largest file when each group is one file), saves
+    the pass that measures the largest group.
     """
+    if size_bound is not None and size_bound <= max_window_rows:
+        return with_features(rows, group, order)
     if largest_group(rows, group) <= max_window_rows:
         return with_features(rows, group, order)
     return spread_row_features(rows, group, order)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from monthwise.functions import clean_period_text, coerce_numeric, period_to_date
 from monthwise.operators import cleaning, deliveries, sequence, vintages
 from monthwise.sources import landing
+from monthwise.sources.storage import ensure_checkpoint_dir
 from monthwise.sources.tables import Tables
 
 LONG_COLUMNS = ("date", "series_id", "series_key", "series_name", "value", "unit", "source", "yoy_change", "rolling_3m")
@@ -32,8 +33,15 @@ class Landing:
 
     @cached_property
     def catalog(self) -> DataFrame:
+        """Every landed file with its profile, computed once.
+
+        One row per landed file, written to the reliable checkpoint folder:
+        the checks, the choice of snapshots and the transform all read it
+        without aggregating the records again.
+        """
+        ensure_checkpoint_dir(self.tables.spark)
         records = self.tables.file_records
-        return landing.snapshot_catalog(self.tables.landed_files, landing.file_profiles(records))
+        return landing.snapshot_catalog(self.tables.landed_files, landing.file_profiles(records)).checkpoint(eager=True)
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -153,8 +161,10 @@ def attach_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _featured(area: Landing, files: DataFrame, group: str) -> DataFrame:
+    """Numeric rows of ``files`` with row features, each group being one file's rows."""
     rows = area.numeric(files)
-    return sequence.with_row_features(rows, group=(group,), order=("date", "record_no"))
+    largest_file = files.agg(F.max("records")).first()[0]
+    return sequence.with_row_features(rows, group=(group,), order=("date", "record_no"), size_bound=int(largest_file or 0))
 
 
 def yoy_change(spark: SparkSession, folder: str) -> DataFrame:

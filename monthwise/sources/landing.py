@@ -154,10 +154,18 @@ def data_start_records(files: DataFrame, file_records: DataFrame) -> DataFrame:
     """Records of ``files`` at or after each file's data start, in one join.
 
     Files without a data start give no records.
+
+    The cells are tied to the file's data start (null before it, where no
+    row survives anyway). A filter on values parsed from them then refers to
+    both sides of the join, so Catalyst keeps it above the join and parses
+    only the given files' records instead of pushing it down to every record.
     """
     starts = files.select("series_key", "file_id", "data_start").where(F.col("data_start").isNotNull())
     joined = file_records.join(starts, "file_id", "inner")
-    return joined.where(F.col("record_no") >= F.col("data_start")).drop("data_start")
+    after_start = F.col("record_no") >= F.col("data_start")
+    return joined.where(after_start).select(
+        *[F.when(after_start, F.col(c)).alias(c) if c.startswith("cell_") else F.col(c) for c in joined.columns if c != "data_start"]
+    )
 
 
 def read_snapshot_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
