@@ -171,3 +171,22 @@ def written_counts(spark: SparkSession, target: str) -> DataFrame:
     """Rows written per table by the last finished load under ``target``."""
     record = spark.read.schema(_RECORD_SCHEMA).json(table_path(target, LOAD_RECORD))
     return record.where(F.col("state") == "loaded").select("table_name", "rows_written")
+
+
+def create_star_tables(spark: SparkSession, target: str) -> list[str]:
+    """Create each star table under ``target`` that does not exist yet, empty and typed.
+
+    Existing tables are left as they are, so this is safe before every load.
+    Returns the names of the tables it created. The schemas carry no
+    constraints: keys and required columns are checked by every load
+    (:func:`check_star`) before anything is written.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    created = []
+    for name in LOAD_ORDER:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(target, name))
+        if not path.getFileSystem(conf).exists(path):
+            spark.createDataFrame([], STAR_SCHEMAS[name]).write.parquet(table_path(target, name))
+            created.append(name)
+    return created

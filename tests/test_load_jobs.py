@@ -152,3 +152,13 @@ def test_views_answer_sql(spark, medium_folder):
     first = spark.sql("SELECT count(*) AS n FROM vw_gap_summary").first().n
     load_jobs.register_views(spark, medium_folder)
     assert spark.sql("SELECT count(*) AS n FROM vw_gap_summary").first().n == first
+
+
+def test_create_star_tables_only_adds_missing_ones(spark, medium_folder):
+    target = run_folder(spark, "star")
+    assert star_store.create_star_tables(spark, target) == list(star_store.LOAD_ORDER)
+    empty = spark.read.parquet(star_store.table_path(target, "fact_series_values"))
+    assert empty.count() == 0 and empty.columns == ["series_key", "date_id", "value", "yoy_change", "rolling_3m"]
+    assert load_jobs.load_long_extract(spark, medium_folder, target).written
+    assert star_store.create_star_tables(spark, target) == []
+    assert star_store.read_star(spark, target).fact_series_values.count() > 0
