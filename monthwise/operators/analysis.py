@@ -178,3 +178,24 @@ def pair_self_join(star: Star, comparison_pairs: DataFrame) -> DataFrame:
 def sort_report(report: DataFrame) -> DataFrame:
     """Reports in pair then date order; applied to the final result only."""
     return report.orderBy(*PAIR_KEY, "date_id")
+
+
+def gap_streaks(gaps: DataFrame) -> DataFrame:
+    """Per pair, each run of consecutive calendar months with the other series below the base.
+
+    A run breaks at a month with a gap of zero or more, or at a month the
+    pair does not share. Runs are found as islands: among a pair's negative
+    months in date order, month index minus row number is constant within a
+    run. The window is per pair, and a pair has at most one row per month.
+    """
+    below = gaps.where(F.col("wage_minus_inflation") < 0).withColumn(
+        "month_index", F.col("year") * 12 + F.col("month")
+    )
+    order = Window.partitionBy(*PAIR_KEY).orderBy("date_id")
+    islands = below.withColumn("island", F.col("month_index") - F.row_number().over(order))
+    return islands.groupBy(*PAIR_KEY, "island").agg(
+        F.min("date_id").alias("start_date"),
+        F.max("date_id").alias("end_date"),
+        F.count(F.lit(1)).cast("bigint").alias("months"),
+        F.min("wage_minus_inflation").alias("widest_gap"),
+    ).select(*PAIR_KEY, "start_date", "end_date", "months", "widest_gap")

@@ -131,3 +131,9 @@ def violations_by_table(spark: SparkSession, folder: str) -> DataFrame:
     return keys.join(extra.groupBy("table_name").agg(F.sum("v").alias("w")), "table_name", "left").select(
         "table_name", "row_count", (F.col("v") + F.coalesce(F.col("w"), F.lit(0))).cast("bigint").alias("violations")
     )
+
+
+def gap_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair, the runs of consecutive months in which the other series stayed below the base."""
+    gaps = analysis.gap_summary(star_of(spark, folder), pairs_of(spark, folder))
+    return analysis.gap_streaks(gaps).orderBy(*analysis.PAIR_KEY, "start_date")

@@ -171,3 +171,13 @@ JOIN fact i ON i.series_key = p.base_key
 JOIN fact w ON w.series_key = p.other_key AND w.date_id = i.date_id
 JOIN dim_date d ON d.date_id = i.date_id
 ORDER BY p.base_key, p.other_key, d.date_id"""
+
+GAP_STREAKS_SQL = "WITH " + _STAR + """,
+below AS (
+  SELECT *, year * 12 + month - row_number() OVER (PARTITION BY base_key, other_key ORDER BY date_id) AS island
+  FROM gaps WHERE wage_minus_inflation < 0
+)
+SELECT base_key, other_key, min(date_id) AS start_date, max(date_id) AS end_date, count(*)::BIGINT AS months,
+       min(wage_minus_inflation) AS widest_gap
+FROM below GROUP BY base_key, other_key, island
+ORDER BY base_key, other_key, start_date"""

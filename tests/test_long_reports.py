@@ -41,3 +41,37 @@ def test_report_matches_sql(spark, medium_folder, name, sql, ordered):
 def test_report_matches_sql_small(spark, small_folder, name, sql, ordered):
     report = getattr(long_reports, name)(spark, small_folder)
     assert_same(report, small_folder, sql, ordered=ordered)
+
+
+def test_gap_streaks_match_sql(spark, medium_folder, odd_folder):
+    for folder in (medium_folder, odd_folder):
+        assert_same(long_reports.gap_streaks(spark, folder), folder, long_reports_sql.GAP_STREAKS_SQL, ordered=True)
+
+
+def test_gap_streaks_break_at_gaps_and_missing_months(spark):
+    import datetime
+    from decimal import Decimal
+
+    from monthwise.operators import analysis
+
+    day = datetime.date
+    # Made-up gaps of one pair: two negative months, a positive one, then negatives around a missing May.
+    rows = [
+        ("cpi", "awe", day(2020, 1, 1), 2020, 1, Decimal("-1.000000")),
+        ("cpi", "awe", day(2020, 2, 1), 2020, 2, Decimal("-2.500000")),
+        ("cpi", "awe", day(2020, 3, 1), 2020, 3, Decimal("0.500000")),
+        ("cpi", "awe", day(2020, 4, 1), 2020, 4, Decimal("-0.100000")),
+        ("cpi", "awe", day(2020, 6, 1), 2020, 6, Decimal("-0.200000")),
+        ("cpi", "awe", day(2020, 12, 1), 2020, 12, Decimal("-0.300000")),
+        ("cpi", "awe", day(2021, 1, 1), 2021, 1, Decimal("-0.400000")),
+    ]
+    gaps = spark.createDataFrame(
+        rows, "base_key string, other_key string, date_id date, year int, month int, wage_minus_inflation decimal(19,6)"
+    )
+    got = sorted((r.start_date, r.end_date, r.months, r.widest_gap) for r in analysis.gap_streaks(gaps).collect())
+    assert got == [
+        (day(2020, 1, 1), day(2020, 2, 1), 2, Decimal("-2.500000")),
+        (day(2020, 4, 1), day(2020, 4, 1), 1, Decimal("-0.100000")),
+        (day(2020, 6, 1), day(2020, 6, 1), 1, Decimal("-0.200000")),
+        (day(2020, 12, 1), day(2021, 1, 1), 2, Decimal("-0.400000")),
+    ]
