@@ -155,9 +155,12 @@ def ingest(spark: SparkSession, snapshots: DataFrame, file_records: DataFrame, r
         F.lit(ingest_id).alias("ingest_id"),
         "snapshot_date",
     )
+    # Range partitioning gives each task a contiguous run of dates, so each
+    # date folder gets few files, while a date holding most files still
+    # spreads over several tasks by file_id.
     (
-        records.repartition("snapshot_date", "file_id")
-        .sortWithinPartitions("file_id", "record_no")
+        records.repartitionByRange("snapshot_date", "file_id")
+        .sortWithinPartitions("snapshot_date", "file_id", "record_no")
         .write.mode("append")
         .partitionBy("snapshot_date")
         .parquet(records_path(root))
