@@ -25,7 +25,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -65,17 +64,6 @@ LEDGER = StructType(
     ]
 )
 
-STATUS = StructType(
-    [
-        StructField("ingest_id", StringType(), False),
-        StructField("series_key", StringType(), True),
-        StructField("files_archived", LongType(), False),
-        StructField("records_archived", LongType(), False),
-        StructField("delivered", BooleanType(), False),
-    ]
-)
-
-
 def records_path(root: str) -> str:
     return f"{root.rstrip('/')}/records"
 
@@ -176,6 +164,9 @@ def ingest(spark: SparkSession, snapshots: DataFrame, file_records: DataFrame, r
         F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
         F.localtimestamp().alias("ingested_at"),
     )
+    # One file per ingest: its rename is the ingest's atomic commit, so a stop
+    # never leaves some of an ingest's files ledgered and others not. The
+    # ledger holds one small row per file, not the records.
     ledger.coalesce(1).write.mode("append").parquet(ledger_path(root))
     return IngestOutcome(ingest_id, new_files.count())
 
@@ -195,7 +186,6 @@ def ingest_status(spark: SparkSession, root: str) -> DataFrame:
     return ledger.groupBy("ingest_id", "series_key").agg(
         F.count(F.lit(1)).cast("bigint").alias("files_archived"),
         F.sum("records").cast("bigint").alias("records_archived"),
-        (F.count(F.lit(1)) > 0).alias("delivered"),
     )
 
 
