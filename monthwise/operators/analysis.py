@@ -16,6 +16,8 @@ from monthwise.operators.star import Star
 
 PAIR_KEY = ("base_key", "other_key")
 TOP_GAPS = 20
+# Largest pair list sent whole to every task of the pair-by-date grid.
+PAIR_BROADCAST_LIMIT = 100_000
 
 MONTHLY_COLUMNS = (
     "date_id",
@@ -100,19 +102,37 @@ def paired_months(star: Star, comparison_pairs: DataFrame) -> DataFrame:
     )
 
 
-def pivot_pair(star: Star, comparison_pairs: DataFrame) -> DataFrame:
+def pivot_pair(star: Star, comparison_pairs: DataFrame, broadcast_pairs_up_to: int = PAIR_BROADCAST_LIMIT) -> DataFrame:
     """Per pair, one row for every date of the tidy view, whichever series holds it.
 
     A date held by neither series of a pair gives six null measures, so the
-    result has one row per pair and observed date: the product of the pair
-    list and the date list, both dimension-sized. The measures come from
-    :func:`paired_months` by a left join on pair and date.
+    result has one row per pair and observed date: by definition the product
+    of the pair list and the date list. The pair list is a configuration
+    table; it is counted, and broadcast to the date list's tasks when it holds
+    at most ``broadcast_pairs_up_to`` pairs. Otherwise Spark picks the
+    product strategy by size.
+
+    The grid rows (no role, no measures) and the pairs' fact rows (with their
+    role) go into one conditional aggregation keyed by pair and date, so the
+    pivot costs one shuffle, with map-side partial aggregation, and no join
+    on top of it.
     """
     pairs = distinct_pairs(comparison_pairs)
-    dates = monthly_series(star).select("date_id", "year", "month").distinct()
-    grid = pairs.crossJoin(dates)
-    measures = paired_months(star, comparison_pairs).drop("year", "month")
-    return grid.join(measures, [*PAIR_KEY, "date_id"], "left").select(*PIVOT_COLUMNS)
+    if pairs.count() <= broadcast_pairs_up_to:
+        pairs = F.broadcast(pairs)
+    tidy = monthly_series(star).select("series_key", "date_id", "year", "month", "value", "yoy_change", "rolling_3m")
+    dates = tidy.select("date_id", "year", "month").distinct()
+    grid = pairs.crossJoin(dates).select(
+        *PAIR_KEY,
+        "date_id",
+        "year",
+        "month",
+        F.lit(None).cast("string").alias("role"),
+        *[F.lit(None).cast(tidy.schema[m].dataType).alias(m) for m in ("value", "yoy_change", "rolling_3m")],
+    )
+    held = tidy.join(pair_roles(distinct_pairs(comparison_pairs)), "series_key", "inner").select(*grid.columns)
+    pivot = grid.unionByName(held).groupBy(*PAIR_KEY, "date_id", "year", "month")
+    return pivot.agg(*[_measure_for(role, measure).alias(name) for name, role, measure in _ROLE_MEASURES]).select(*PIVOT_COLUMNS)
 
 
 def gap_summary(star: Star, comparison_pairs: DataFrame) -> DataFrame:

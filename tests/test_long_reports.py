@@ -37,6 +37,12 @@ def test_report_matches_sql(spark, medium_folder, name, sql, ordered):
     assert_same(report, medium_folder, sql, ordered=ordered)
 
 
+@pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_report_matches_sql_on_odd_rows(spark, odd_folder, name, sql, ordered):
+    report = getattr(long_reports, name)(spark, odd_folder)
+    assert_same(report, odd_folder, sql, ordered=ordered)
+
+
 @pytest.mark.parametrize("name,sql,ordered", CASES[-4:], ids=[c[0] for c in CASES[-4:]])
 def test_report_matches_sql_small(spark, small_folder, name, sql, ordered):
     report = getattr(long_reports, name)(spark, small_folder)
