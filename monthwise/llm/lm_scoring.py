@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.texts import LOWER, UNSPACED, mixed, range_names, text_blocks, words_of
+from monthwise.llm.texts import LOWER, UNSPACED, mixed, packed, range_names, text_blocks, unpacked, words_of
 
 ORDER = 2
 BACKOFF = 0.4
-DEALT_BYTES = 8 << 20
+DEALT_BYTES = 4 << 20
 _SHIFT = np.uint64(0xD1342543DE82EF95)
 _COUNTS = "block int, part int, names binary, counts binary"
+_TOTALS = "block int, part int, places binary, counts binary"
 
 
 @dataclass
@@ -56,14 +57,12 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
 
     def count(table: pa.Table) -> pa.Table:
         grams = _grams(table.column("text"), order)
-        part = _part(grams.known, blocks)
-        edges = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        ends = np.append(edges[1:], len(part))
+        part, edges, ends = _parts(grams.known, blocks)
         block = table.column("block")[0].as_py()
         return pa.table({
-            "block": pa.array([block] * len(edges), pa.int32()), "part": pa.array(part[edges], pa.int32()),
-            "names": pa.array([grams.known[a:b].tobytes() for a, b in zip(edges, ends)], pa.binary()),
-            "counts": pa.array([_packed(grams.counts[a:b]) for a, b in zip(edges, ends)], pa.binary()),
+            "block": pa.array([block] * len(edges), pa.int32()), "part": pa.array(part, pa.int32()),
+            "names": pa.array([packed(grams.known[a:b], ascending=True) for a, b in zip(edges, ends)], pa.binary()),
+            "counts": pa.array([_repeated(grams.counts[a:b]) for a, b in zip(edges, ends)], pa.binary()),
         })
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -71,37 +70,39 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
             return pa.table({"doc_id": texts.column("doc_id"), "n_words": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         grams = _grams(texts.column("text"), order)
         totals = grams.counts.copy()
-        if answers.num_rows:
-            raised = np.frombuffer(b"".join(answers.column("names").to_pylist()), np.uint64)
-            totals[np.searchsorted(grams.known, raised)] = np.frombuffer(b"".join(answers.column("counts").to_pylist()), np.int64)
+        starts = dict(zip(*[column.tolist() for column in _parts(grams.known, blocks)[:2]], strict=True))
+        for part, places, counts in zip(*[answers.column(name).to_pylist() for name in ("part", "places", "counts")], strict=True):
+            totals[starts[part] + unpacked(places, np.uint32, ascending=True).astype(np.int64)] = unpacked(counts, np.int64)
         sums = np.bincount(grams.text, _word_scores(grams, totals, backoff), len(grams.n_words))
         filled = grams.n_words > 0
         means = pa.array(sums / np.maximum(grams.n_words, 1), mask=~filled)
         return pa.table({"doc_id": texts.column("doc_id"), "n_words": pa.array(grams.n_words), "score": means})
 
     counted = dealt.groupBy("block").applyInArrow(count, _COUNTS)
-    answers = counted.groupBy("part").applyInArrow(_add_up, _COUNTS)
+    answers = counted.groupBy("part").applyInArrow(_add_up, _TOTALS)
     id_type = docs.schema[id_column].dataType.simpleString()
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, f"doc_id {id_type}, n_words bigint, score double")
 
 
-def _part(names: np.ndarray, parts: int) -> np.ndarray:
-    """The part of the count table that holds each name; sorted names have sorted parts."""
-    return ((names >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)).astype(np.int32)
+def _parts(names: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The parts of the count table that hold sorted names, and where each part begins and ends."""
+    part = ((names >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)).astype(np.int32)
+    edges = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    return part[edges], edges, np.append(edges[1:], len(part))
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    """Counts over 1 only, as pairs of place and count: most n-grams occur once."""
+def _repeated(counts: np.ndarray) -> bytes:
+    """Counts over 1 only, as places and counts: most n-grams occur once."""
     places = np.flatnonzero(counts > 1)
-    return np.concatenate([places, counts[places]]).astype(np.uint32).tobytes()
+    return packed(np.concatenate([places, counts[places]]).astype(np.uint32))
 
 
 def _add_up(batches: pa.Table) -> pa.Table:
     """Sum the counts of one part over all blocks; answer with those that exceed a block's own."""
-    names = [np.frombuffer(row, np.uint64) for row in batches.column("names").to_pylist()]
+    names = [unpacked(row, np.uint64, ascending=True) for row in batches.column("names").to_pylist()]
     own = [np.ones(len(row), np.int64) for row in names]
-    for counts, packed in zip(own, batches.column("counts").to_pylist(), strict=True):
-        places, values = np.frombuffer(packed, np.uint32).reshape(2, -1)
+    for counts, repeated in zip(own, batches.column("counts").to_pylist(), strict=True):
+        places, values = unpacked(repeated, np.uint32).reshape(2, -1)
         counts[places] = values
     joined, all_own = np.concatenate(names), np.concatenate(own)
     by = np.argsort(joined)
@@ -113,8 +114,8 @@ def _add_up(batches: pa.Table) -> pa.Table:
     raised = [np.flatnonzero(totals[end - len(row) : end] > counts) for row, counts, end in zip(names, own, ends, strict=True)]
     return pa.table({
         "block": batches.column("block"), "part": batches.column("part"),
-        "names": pa.array([row[at].tobytes() for row, at in zip(names, raised, strict=True)], pa.binary()),
-        "counts": pa.array([totals[end - len(row) :][at].tobytes() for row, at, end in zip(names, raised, ends, strict=True)], pa.binary()),
+        "places": pa.array([packed(at.astype(np.uint32), ascending=True) for at in raised], pa.binary()),
+        "counts": pa.array([packed(totals[end - len(row) :][at]) for row, at, end in zip(names, raised, ends, strict=True)], pa.binary()),
     })
 
 

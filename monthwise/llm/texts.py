@@ -160,3 +160,20 @@ def covered(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in any of the spans."""
     edges = np.bincount(starts, minlength=size + 1) - np.bincount(starts + lengths, minlength=size + 1)
     return np.cumsum(edges[:size]) > 0
+
+
+def packed(values: np.ndarray, ascending: bool = False) -> bytes:
+    """Integers as bytes that compress well: all lowest bytes first, then the next ones.
+
+    ``ascending`` values are stored as their steps, which are smaller.
+    """
+    if ascending and len(values):
+        values = np.append(values[:1], values[1:] - values[:-1])
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type, ascending: bool = False) -> np.ndarray:
+    """The integers of type ``kind`` that :func:`packed` turned into ``data``."""
+    size = np.dtype(kind).itemsize
+    values = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if ascending else values
