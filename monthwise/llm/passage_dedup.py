@@ -29,9 +29,10 @@ from monthwise.llm.texts import byte_values, covered, mixed, prefix_sums, spread
 
 WINDOW = 100
 ANCHOR = 24
-DEALT_BYTES = 8 << 20
+DEALT_BYTES = 4 << 20
 #: Runs of one anchor beyond this number are spread over all buckets, suffix by suffix.
 CROWDED = 10_000
+_SCANNED_BYTES = 1 << 19
 
 _SPANS, _RUNS, _SUFFIXES = 0, 1, 2
 _RANKED = "block int, bucket int, anchors binary, runs binary, docs binary, starts binary"
@@ -147,7 +148,7 @@ def _runs(texts: pa.Array, window: int) -> Runs:
     """
     found: list[tuple[np.ndarray, ...]] = []
     reach = window - ANCHOR + 1
-    for block in text_blocks(texts):
+    for block in text_blocks(texts, _SCANNED_BYTES):
         count = len(block.data) - window + 1
         if count <= 0:
             continue
@@ -167,7 +168,7 @@ def _runs(texts: pa.Array, window: int) -> Runs:
         new = np.append(True, (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1]))[: len(windows)]
         first = np.flatnonzero(new)
         start, size = windows[first], np.diff(np.append(first, len(windows)))
-        found.append((text[first] + block.first, start - block.starts[text[first]], size, hashes[anchors[first]], mixed(window_names(sums, start, start + size + window - 1))))
+        found.append((text[first] + block.first, start - block.starts[text[first]], size, mixed(hashes[anchors[first]]), mixed(window_names(sums, start, start + size + window - 1))))
     if not found:
         return Runs(*[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 2)
     return Runs(*map(np.concatenate, zip(*found, strict=True)))
