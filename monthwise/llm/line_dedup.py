@@ -16,6 +16,9 @@ from monthwise.sources.storage import ensure_checkpoint_dir
 
 MAX_EDITS = 2
 MIN_CHARS = 32
+#: Up to so many keys (8 bytes each) of lines to compare are sent to all tasks; beyond it the lines are shuffled.
+FEW_KEYS = 500_000
+_PIECES = 4
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -62,11 +65,14 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     probes = distinct.select("key", F.explode(F.array(*_probes(F.col("line"), max_edits))).alias("segment"))
     met = index.withColumnRenamed("key", "a").join(probes.withColumnRenamed("key", "b"), "segment").where("a <> b")
     pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = distinct.join(wanted, "key", "left_semi").checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().checkpoint()
+    if wanted.count() <= FEW_KEYS:
+        wanted = F.broadcast(wanted)
+    texts = lines.select(F.xxhash64("line").alias("key"), "line").join(wanted, "key", "left_semi").dropDuplicates(["key", "line"]).checkpoint()
     sides = [texts.select(F.col("key").alias(side), F.col("line").alias(f"line_{side}")) for side in ("a", "b")]
-    compared = pairs.join(sides[0], "a").join(sides[1], "b").withColumn("distance", edit_distance(F.col("line_a"), F.col("line_b"), max_edits))
-    return compared.where("distance is not null").select("a", "b", "distance")
+    compared = pairs.join(sides[0], "a").join(sides[1], "b")
+    near = F.when(_pieces_kept(F.col("line_a"), F.col("line_b"), max_edits), edit_distance(F.col("line_a"), F.col("line_b"), max_edits))
+    return compared.withColumn("distance", near).where("distance is not null").select("a", "b", "distance")
 
 
 def _lines(docs: DataFrame, min_chars: int, id_column: str, text_column: str) -> DataFrame:
@@ -107,6 +113,17 @@ def _probes(line: Column, max_edits: int) -> list[Column]:
     return found
 
 
+def _pieces_kept(a: Column, b: Column, max_edits: int) -> Column:
+    """Whether ``b`` can be near ``a``: each edit spoils at most one of the pieces of ``a``.
+
+    Lines that share one segment by chance mostly fail here, at a fraction of the
+    cost of comparing them.
+    """
+    parts = _PIECES * (max_edits + 1)
+    pieces = [F.substring(a, *_segment(F.length(a), number, parts)) for number in range(parts)]
+    return sum((F.contains(b, piece).cast("int") for piece in pieces), F.lit(0)) >= parts - max_edits
+
+
 def edit_distance(a: Column, b: Column, max_edits: int) -> Column:
     """The edit distance of two texts, or null if it is beyond ``max_edits``.
 
@@ -114,24 +131,23 @@ def edit_distance(a: Column, b: Column, max_edits: int) -> Column:
     the main one. For each number of edits, a mask holds the diagonals reached so
     far. Each character of ``a`` moves all diagonals at once.
     """
-    band, full = 2 * max_edits + 1, (1 << (2 * max_edits + 1)) - 1
-    others = F.split(b, "")
+    full = (1 << (2 * max_edits + 1)) - 1
+    chars = F.split(b, "")
+    shifted = [F.concat(F.array_repeat(F.lit(None).cast("string"), max_edits - bit), chars) for bit in range(max_edits)]
+    shifted += [F.slice(chars, bit + 1, F.size(chars)) for bit in range(max_edits + 1)]
+    columns = F.arrays_zip(F.split(a, "").alias("char"), *[other.alias(f"other_{bit}") for bit, other in enumerate(shifted)])
 
-    def step(state: Column, char: Column) -> Column:
+    def step(masks: Column, place: Column) -> Column:
         match = F.lit(0)
-        for bit in range(band):
-            same = F.get(state["others"], state["at"] + bit - max_edits) == char
-            match = match.bitwiseOR(F.when(same, 1 << bit).otherwise(0))
-        masks = [state["masks"][edits] for edits in range(max_edits + 1)]
-        moved = F.transform(F.array(match), lambda hits: _moved(masks, hits, full))[0]
-        return F.struct((state["at"] + 1).alias("at"), state["others"].alias("others"), moved.alias("masks"))
+        for bit in range(len(shifted)):
+            match = match.bitwiseOR(F.when(place[f"other_{bit}"] == place["char"], 1 << bit).otherwise(0))
+        return F.transform(F.array(match), lambda hits: _moved([masks[edits] for edits in range(max_edits + 1)], hits, full))[0]
 
     start, first = [], 1 << max_edits
     for _ in range(max_edits + 1):
-        start.append(first)
+        start.append(F.lit(first))
         first = (first | first << 1) & full
-    state = F.struct(F.lit(0).alias("at"), others.alias("others"), F.array(*map(F.lit, start)).alias("masks"))
-    end = F.when(a == "", F.array(*map(F.lit, start))).otherwise(F.aggregate(F.split(a, ""), state, step, lambda last: last["masks"]))
+    end = F.aggregate(F.slice(columns, 1, F.length(a)), F.array(*start), step)
     gap = F.length(b) - F.length(a)
     reached = F.transform(end, lambda mask, edits: F.when(F.getbit(mask, F.greatest(gap + max_edits, F.lit(0))) == 1, edits))
     return F.when(F.abs(gap) <= max_edits, F.array_min(reached))
