@@ -59,7 +59,8 @@ class BKForest:
 
 
 def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(a ^ b).astype(np.int64)
+    """Bits that differ; of a signed number NumPy would count those of its absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64)).astype(np.int64)
 
 
 def lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
