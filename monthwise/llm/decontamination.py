@@ -24,7 +24,7 @@ from monthwise.llm.suffixes import leading_keys, suffix_array
 from monthwise.llm.texts import ALPHANUMERIC, LOWER, covered, range_names, spread, text_blocks, words_of
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 TEST_BLOCK_BYTES = 4 << 20
 
 

@@ -80,7 +80,8 @@ def mix_sources(docs: DataFrame, levels: Sequence[Column], mixture: Mixture, id_
     column ``epoch``, the new one gets a trailing ``_``. A null level is a branch of
     its own; a text without words has no tokens and is drawn with its neighbours in
     the order. Rows of equal id and text are drawn together. Texts stay where they
-    are: only counts by leaf and by range of the order are shuffled.
+    are: only counts by leaf and by range of the order are shuffled, and the cuts, one
+    row for each leaf, go to all tasks.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     leaf_name, full, rest, cut, epoch = free_names(docs, "leaf", "full_epochs", "rest", "cut", "epoch")
@@ -89,9 +90,9 @@ def mix_sources(docs: DataFrame, levels: Sequence[Column], mixture: Mixture, id_
     row = F.xxhash64(docs[id_column], docs[text_column])
     counted = docs.select(leaf.alias("leaf"), row.alias("row"), tokens.alias("tokens")).checkpoint()
 
-    cuts = _cuts(counted, _leaf_budgets(counted, mixture), mixture.seed)
-    cuts = cuts.select(F.col("leaf").alias(leaf_name), F.col("full_epochs").alias(full), F.col("cut").alias(cut))
-    drawn = docs.withColumn(leaf_name, leaf).join(cuts, leaf_name)
+    found = _cuts(counted, _leaf_budgets(counted, mixture), mixture.seed)
+    cuts = docs.sparkSession.createDataFrame(list(found.toLocalIterator()), found.schema).select(F.col("leaf").alias(leaf_name), F.col("full_epochs").alias(full), F.col("cut").alias(cut))
+    drawn = docs.withColumn(leaf_name, leaf).join(F.broadcast(cuts), leaf_name)
     last = F.when(_order(row, F.col(full), mixture.seed) <= F.col(cut), 1).otherwise(0)
     epochs = F.col(full) + last
     return drawn.where(epochs > 0).select(*[docs[name] for name in docs.columns], F.explode(F.sequence(F.lit(0), epochs - 1)).alias(epoch))
