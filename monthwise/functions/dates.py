@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A time of day, with optional seconds, fraction and zone.
+_TIME = r"([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.,][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?"
+
 # yyyy-MM-dd, optionally followed by a space or 'T' and a time that is ignored.
-_ISO_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T].*)?$"
+_ISO_DATE = rf"^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})([ T]{_TIME})?\z"
 
 
 def coerce_date(text: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SNAPSHOT_NAME_PATTERN = r"^(.+)_([0-9]{8}_[0-9]{6})\.csv$"
+SNAPSHOT_NAME_PATTERN = r"^(.+)_([0-9]{8}_[0-9]{6})\.csv\z"
 
 
 def snapshot_stamp(file_name: Column) -> Column:
@@ -29,7 +29,9 @@ def snapshot_ts(file_name: Column) -> Column:
     def part(start: int, length: int) -> Column:
         return F.substring(stamp, start, length).cast("int")
 
-    return F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), part(14, 2))
+    time = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), part(14, 2))
+    # Spark takes second 60 as the next minute, which no clock shows.
+    return F.when(part(14, 2) < 60, time)
 
 
 def snapshot_key(file_name: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 # Strict decimal grammar for value text, matched ignoring case: optional sign,
 # digits with an optional fraction (or a bare fraction), optional exponent, or
 # inf / infinity. Spark's own cast would also take NaN, 1.5d, 1f and 0x1p3.
-NUMBER_PATTERN = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf(inity)?)$"
+NUMBER_PATTERN = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf(inity)?)\z"
 
 # Measures are stored with six decimal places, below 10^12 in magnitude.
 STORAGE_DECIMAL = DecimalType(18, 6)
@@ -41,10 +41,10 @@ def to_storage_decimal(value: Column) -> Column:
     """Round a double to ``DECIMAL(18,6)``, half away from zero.
 
     The double is taken in its shortest decimal form, so 4.0000005 becomes
-    4.000001. A magnitude of 10^12 or more raises an error under ANSI mode;
-    nothing is clipped.
+    4.000001. A magnitude of 10^12 or more raises an error; nothing is clipped.
     """
-    return value.cast(STORAGE_DECIMAL)
+    too_large = F.raise_error(F.concat(F.lit("a measure overflows DECIMAL(18,6): "), value.cast("string")))
+    return F.when(fits_storage_decimal(value), value.try_cast(STORAGE_DECIMAL)).otherwise(too_large.cast(STORAGE_DECIMAL))
 
 
 def fits_storage_decimal(value: Column) -> Column:

@@ -11,8 +11,7 @@ MONTH_ABBREVIATIONS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "
 # Any run of white space: space, tab, line feed, carriage return, form feed, vertical tab.
 _WHITE_SPACE_RUN = r"[ \t\n\r\f\x0B]+"
 
-_MONTHLY_LABEL = r"^([0-9]{4}) ([A-Za-z]{3})$"
-
+_MONTHLY_LABEL = r"^([0-9]{4}) ([A-Za-z]{3})\z"
 
 
 def _month_number(abbreviation: Column) -> Column:

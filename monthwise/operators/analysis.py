@@ -16,8 +16,6 @@ from monthwise.operators.star import Star
 
 PAIR_KEY = ("base_key", "other_key")
 TOP_GAPS = 20
-# Largest pair list sent whole to every task of the pair-by-date grid.
-PAIR_BROADCAST_LIMIT = 100_000
 
 MONTHLY_COLUMNS = (
     "date_id",
@@ -102,15 +100,12 @@ def paired_months(star: Star, comparison_pairs: DataFrame) -> DataFrame:
     )
 
 
-def pivot_pair(star: Star, comparison_pairs: DataFrame, broadcast_pairs_up_to: int = PAIR_BROADCAST_LIMIT) -> DataFrame:
+def pivot_pair(star: Star, comparison_pairs: DataFrame) -> DataFrame:
     """Per pair, one row for every date of the tidy view, whichever series holds it.
 
     A date held by neither series of a pair gives six null measures, so the
     result has one row per pair and observed date: by definition the product
-    of the pair list and the date list. The pair list is a configuration
-    table; it is counted, and broadcast to the date list's tasks when it holds
-    at most ``broadcast_pairs_up_to`` pairs. Otherwise Spark picks the
-    product strategy by size.
+    of the pair list and the date list. Spark picks how to form it by size.
 
     The grid rows (no role, no measures) and the pairs' fact rows (with their
     role) go into one conditional aggregation keyed by pair and date, so the
@@ -118,8 +113,6 @@ def pivot_pair(star: Star, comparison_pairs: DataFrame, broadcast_pairs_up_to: i
     on top of it.
     """
     pairs = distinct_pairs(comparison_pairs)
-    if pairs.count() <= broadcast_pairs_up_to:
-        pairs = F.broadcast(pairs)
     tidy = monthly_series(star).select("series_key", "date_id", "year", "month", "value", "yoy_change", "rolling_3m")
     dates = tidy.select("date_id", "year", "month").distinct()
     grid = pairs.crossJoin(dates).select(
@@ -204,18 +197,23 @@ def gap_streaks(gaps: DataFrame) -> DataFrame:
     """Per pair, each run of consecutive calendar months with the other series below the base.
 
     A run breaks at a month with a gap of zero or more, or at a month the
-    pair does not share. Runs are found as islands: among a pair's negative
-    months in date order, month index minus row number is constant within a
-    run. The window is per pair, and a pair has at most one row per month.
+    pair does not share. A month with several dates counts once, and as below
+    only if all its dates are. Runs are found as islands: among a pair's
+    months below the base, month index minus row number is constant within a
+    run.
     """
-    below = gaps.where(F.col("wage_minus_inflation") < 0).withColumn(
-        "month_index", F.col("year") * 12 + F.col("month")
+    months = gaps.groupBy(*PAIR_KEY, (F.col("year") * 12 + F.col("month")).alias("month_index")).agg(
+        F.min("date_id").alias("first_date"),
+        F.max("date_id").alias("last_date"),
+        F.min("wage_minus_inflation").alias("widest_gap"),
+        F.max("wage_minus_inflation").alias("smallest_gap"),
     )
-    order = Window.partitionBy(*PAIR_KEY).orderBy("date_id")
+    below = months.where(F.col("smallest_gap") < 0)
+    order = Window.partitionBy(*PAIR_KEY).orderBy("month_index")
     islands = below.withColumn("island", F.col("month_index") - F.row_number().over(order))
     return islands.groupBy(*PAIR_KEY, "island").agg(
-        F.min("date_id").alias("start_date"),
-        F.max("date_id").alias("end_date"),
+        F.min("first_date").alias("start_date"),
+        F.max("last_date").alias("end_date"),
         F.count(F.lit(1)).cast("bigint").alias("months"),
-        F.min("wage_minus_inflation").alias("widest_gap"),
+        F.min("widest_gap").alias("widest_gap"),
     ).select(*PAIR_KEY, "start_date", "end_date", "months", "widest_gap")

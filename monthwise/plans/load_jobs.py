@@ -9,9 +9,11 @@ a cluster names for such state, and return what they wrote read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from monthwise.errors import StarNotLoadedError
+from monthwise.functions.numbers import coerce_numeric, fits_storage_decimal, null_non_finite
 from monthwise.operators import analysis, star
 from monthwise.plans import landing_reports, long_reports
 from monthwise.sinks import fact_layout, jdbc, long_csv, star_store, views
@@ -23,8 +25,12 @@ VIEW_COUNTS = StructType([StructField("view_name", StringType(), False), StructF
 
 
 def write_long_dataset(spark: SparkSession, folder: str, path: str) -> None:
-    """Transform the landing area in ``folder`` and write the long dataset to ``path``."""
+    """Transform the landing area in ``folder`` and write the long dataset to ``path``.
+
+    Records that cleaning drops go to ``<path>-quarantine``, with the reason.
+    """
     long_csv.write_long_csv(landing_reports.long_rows(spark, folder), path)
+    landing_reports.quarantine_bad_records(spark, folder).write.mode("overwrite").parquet(f"{path}-quarantine")
 
 
 def read_long_dataset(spark: SparkSession, path: str) -> DataFrame:
@@ -34,12 +40,18 @@ def read_long_dataset(spark: SparkSession, path: str) -> DataFrame:
 
 def load_long_dataset(spark: SparkSession, path: str, target: str) -> star_store.LoadOutcome:
     """Load the long dataset CSV at ``path`` into the star under ``target``."""
-    return star_store.load_star(spark, star.keep_keyed_rows(read_long_csv(spark, path)), target)
+    return _load_lines(spark, read_long_csv(spark, path), target)
+
+
+def _load_lines(spark: SparkSession, lines: DataFrame, target: str) -> star_store.LoadOutcome:
+    """Load long dataset lines; those without a key or a date go to ``<target>-quarantine`` first."""
+    star.quarantine_long_rows(lines).write.mode("overwrite").parquet(f"{target}-quarantine")
+    return star_store.load_star(spark, star.keep_keyed_rows(lines), target)
 
 
 def load_long_extract(spark: SparkSession, folder: str, target: str) -> star_store.LoadOutcome:
     """Load the ``long_extract`` table of ``folder`` into the star under ``target``."""
-    return star_store.load_star(spark, long_reports.kept_lines(spark, folder), target)
+    return _load_lines(spark, long_reports.long_lines(spark, folder), target)
 
 
 def write_long_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,20 +102,44 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(counts, VIEW_COUNTS)
 
 
+def storable_growth(lines: DataFrame, quarantine: str) -> DataFrame:
+    """Lines whose year-on-year change is null where it is too large to store.
+
+    Those changes are written to ``quarantine``, unrounded, with series and date.
+    """
+    change = null_non_finite(coerce_numeric(F.col("yoy_change")))
+    too_large = star.with_date_id(lines).where(~fits_storage_decimal(change))
+    too_large.select("series_key", F.col("date_id").alias("date"), change.alias("yoy_change")).write.parquet(quarantine)
+    return lines.withColumn("yoy_change", F.when(fits_storage_decimal(change), F.col("yoy_change")))
+
+
 def landing_to_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """From landed files to the largest divergences per pair.
 
     Transform and write the long dataset, read it back, load and check the
-    star, publish the views, and answer from ``vw_biggest_gaps``.
+    star, publish the views, and answer from ``vw_biggest_gaps``. Over a base
+    close to zero a year-on-year change can be too large to store. It is
+    loaded as null, like the infinity over a base of zero, and listed in
+    ``<star folder>-too-large``.
     """
     path = run_folder(spark, "long-dataset")
     write_long_dataset(spark, folder, path)
     target = run_folder(spark, "star")
-    loaded = loaded_star(spark, load_long_dataset(spark, path, target), target)
+    storable = storable_growth(read_long_csv(spark, path), f"{target}-too-large")
+    loaded = loaded_star(spark, _load_lines(spark, storable, target), target)
     views.register_views(loaded, long_reports.pairs_of(spark, folder))
     return analysis.order_biggest_gaps(spark.table("vw_biggest_gaps"))
 
 
+def union_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The newly transformed long dataset and the delivered ``long_extract``, stacked by column name.
+
+    Every row of both stays, also repeats and lines without a key or a date.
+    """
+    earlier = long_reports.long_lines(spark, folder).select(*long_csv.typed_fields())
+    return landing_reports.long_rows(spark, folder).drop("record_no").unionByName(earlier)
+
+
 def layout_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact partitioned by year and sorted by series and date; read it back."""
     path = run_folder(spark, "fact-by-year")

@@ -9,7 +9,6 @@ the whole input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from monthwise.operators import analysis, quality, star
 from monthwise.sources.long_csv import scan_long_lines
@@ -121,18 +120,6 @@ def pair_self_join(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.sort_report(analysis.pair_self_join(star_of(spark, folder), pairs_of(spark, folder)))
 
 
-def violations_by_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Duplicate keys, required nulls and orphans summed per star table, lazily."""
-    built = star_of(spark, folder)
-    keys = quality.check_primary_keys(built).select("table_name", "row_count", F.col("duplicate_keys").alias("v"))
-    nulls = quality.check_not_null(built).groupBy("table_name").agg(F.sum("null_count").alias("v"))
-    orphans = quality.check_foreign_keys(built).agg(F.lit("fact_series_values").alias("table_name"), F.sum("orphan_rows").alias("v"))
-    extra = nulls.unionByName(orphans)
-    return keys.join(extra.groupBy("table_name").agg(F.sum("v").alias("w")), "table_name", "left").select(
-        "table_name", "row_count", (F.col("v") + F.coalesce(F.col("w"), F.lit(0))).cast("bigint").alias("violations")
-    )
-
-
 def gap_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per pair, the runs of consecutive months in which the other series stayed below the base."""
     gaps = analysis.gap_summary(star_of(spark, folder), pairs_of(spark, folder))

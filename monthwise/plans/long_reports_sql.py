@@ -173,11 +173,16 @@ JOIN dim_date d ON d.date_id = i.date_id
 ORDER BY p.base_key, p.other_key, d.date_id"""
 
 GAP_STREAKS_SQL = "WITH " + _STAR + """,
+months AS (
+  SELECT base_key, other_key, year * 12 + month AS month_index, min(date_id) AS first_date, max(date_id) AS last_date,
+         min(wage_minus_inflation) AS widest_gap, max(wage_minus_inflation) AS smallest_gap
+  FROM gaps GROUP BY base_key, other_key, year * 12 + month
+),
 below AS (
-  SELECT *, year * 12 + month - row_number() OVER (PARTITION BY base_key, other_key ORDER BY date_id) AS island
-  FROM gaps WHERE wage_minus_inflation < 0
+  SELECT *, month_index - row_number() OVER (PARTITION BY base_key, other_key ORDER BY month_index) AS island
+  FROM months WHERE smallest_gap < 0
 )
-SELECT base_key, other_key, min(date_id) AS start_date, max(date_id) AS end_date, count(*)::BIGINT AS months,
-       min(wage_minus_inflation) AS widest_gap
+SELECT base_key, other_key, min(first_date) AS start_date, max(last_date) AS end_date, count(*)::BIGINT AS months,
+       min(widest_gap) AS widest_gap
 FROM below GROUP BY base_key, other_key, island
 ORDER BY base_key, other_key, start_date"""

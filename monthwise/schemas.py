@@ -83,9 +83,6 @@ LONG_EXTRACT = _struct(
     *[(name, StringType(), True) for name in LONG_FIELDS],
 )
 
-# Long dataset CSV files as written: all nine fields read as text.
-LONG_CSV_TEXT = _struct(*[(name, StringType(), True) for name in LONG_FIELDS])
-
 # Typed long dataset.
 LONG_DATASET = _struct(
     ("date", DateType(), True),

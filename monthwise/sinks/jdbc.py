@@ -3,7 +3,8 @@
 Each table is replaced by truncating it and inserting the new rows, so the
 table definitions (types, keys, grants) made by the database owner stay.
 A table that does not exist yet is created with the database dialect's
-types for the star's schema.
+types for the star's schema. Truncating a dimension also empties the fact
+that refers to it, as databases demand.
 Dimensions go first. Rows go out from every partition in parallel, in
 batches, on ``numPartitions`` connections at most.
 """
@@ -16,6 +17,7 @@ from monthwise.operators.star import Star
 from monthwise.schemas import STAR_SCHEMAS
 from monthwise.sinks.star_store import LOAD_ORDER
 
+
 def write_star_jdbc(star: Star, url: str, properties: dict[str, str], connections: int = 8) -> None:
     """Truncate then insert each star table, dimensions first."""
     for name in LOAD_ORDER:
@@ -23,6 +25,7 @@ def write_star_jdbc(star: Star, url: str, properties: dict[str, str], connection
         (
             table.write.mode("overwrite")
             .option("truncate", True)
+            .option("cascadeTruncate", True)
             .option("batchsize", 10_000)
             .option("numPartitions", connections)
             .jdbc(url, name, properties=properties)

@@ -60,6 +60,11 @@ def write_long_csv(long_rows: DataFrame, path: str, order: tuple[str, ...] = LIN
 
 def type_long_lines(lines: DataFrame) -> DataFrame:
     """Scanned long dataset text typed back to the dataset schema, in line order."""
+    return lines.orderBy("part_file", "line_no").select(*typed_fields())
+
+
+def typed_fields() -> list[Column]:
+    """The nine fields of a long dataset line, from text to the dataset's types."""
     typed = []
     for field in LONG_DATASET.fields:
         if isinstance(field.dataType, DoubleType):
@@ -68,4 +73,4 @@ def type_long_lines(lines: DataFrame) -> DataFrame:
             typed.append(coerce_date(F.col(field.name)).alias(field.name))
         else:
             typed.append(F.col(field.name))
-    return lines.orderBy("part_file", "line_no").select(*typed)
+    return typed

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
-from monthwise.schemas import LONG_CSV_TEXT, LONG_FIELDS
+from monthwise.schemas import LONG_FIELDS
 
 
 def scan_long_lines(lines: DataFrame) -> DataFrame:
@@ -28,15 +29,16 @@ def scan_long_lines(lines: DataFrame) -> DataFrame:
 def read_long_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of long-dataset CSV parts by header name, all as text.
 
-    The header is matched by name (``enforceSchema`` off), so a reordered
-    header still lands in the right columns. ``multiLine`` keeps each part in
+    The header is read first and names the columns, so their order in the file
+    does not matter; all parts must share one header. ``multiLine`` keeps each part in
     one task, so quoted names may hold line breaks and the scan ordinal gives
     the record order within a part; ``line_no`` counts records from 2, the
     header being line 1. Fails when the dataset is absent.
     """
     try:
+        header = spark.read.option("header", True).csv(path).columns
         raw = (
-            spark.read.schema(LONG_CSV_TEXT)
+            spark.read.schema(StructType([StructField(name, StringType()) for name in header]))
             .option("header", True)
             .option("enforceSchema", False)
             .option("multiLine", True)

@@ -113,10 +113,25 @@ def test_landing_to_gaps_ranks_the_landed_series(spark, small_folder):
     assert gaps[0] == max(gaps[:20])
 
 
-def test_landing_to_gaps_refuses_overflowing_growth(spark, medium_folder):
+def test_growth_too_large_to_store_is_set_aside(spark, scratch_dir):
+    rows = [("a", "2020-01-01", "-1.27e13", "1"), ("a", "2020-02-01", "inf", "2"), ("a", "2020-03-01", "5.5", "1e13"), ("a", "2020-04-01", None, "4")]
+    lines = spark.createDataFrame(rows, "series_key string, date string, yoy_change string, value string")
+    kept = load_jobs.storable_growth(lines, f"{scratch_dir}/too-large")
+    assert sorted(map(tuple, kept.collect()), key=lambda row: row[1]) == [("a", "2020-01-01", None, "1"), *rows[1:]]
+    set_aside = spark.read.parquet(f"{scratch_dir}/too-large").collect()
+    assert list(map(tuple, set_aside)) == [("a", datetime.date(2020, 1, 1), -1.27e13)]
+
+
+def test_landing_to_gaps_loads_overflowing_growth(spark, medium_folder):
     # The landed values here include tiny ones, whose growth a year later exceeds DECIMAL(18,6).
-    with pytest.raises(StarNotLoadedError, match="overflows"):
-        load_jobs.landing_to_gaps(spark, medium_folder)
+    assert load_jobs.landing_to_gaps(spark, medium_folder).count() > 0
+
+
+def test_union_series_keeps_every_row(spark, small_folder):
+    stacked = load_jobs.union_series(spark, small_folder)
+    new = landing_reports.snapshots_to_long(spark, small_folder)
+    assert stacked.columns == new.columns
+    assert stacked.count() == new.count() + long_reports.scan_long_csv(spark, small_folder).count()
 
 
 def test_written_long_lines_load_back(spark, medium_folder):
