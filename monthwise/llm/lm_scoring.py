@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.texts import LOWER, UNSPACED, mixed, packed, range_names, text_blocks, unpacked, words_of
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 DEALT_BYTES = 4 << 20
 _SHIFT = np.uint64(0xD1342543DE82EF95)

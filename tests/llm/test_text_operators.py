@@ -103,6 +103,16 @@ def test_scores_equal_plain_counts(spark, texts, order, monkeypatch):
         assert row["score"] == (None if expected is None else pytest.approx(expected))
 
 
+def test_default_model_looks_beyond_word_pairs(spark):
+    pairs_only, fluent = "the dog barks loud", "a cat sleeps well"
+    others = ["see the dog", "dog barks", "barks loud", "a cat sleeps well", "cat sleeps well", "see a cat"]
+    rows = list(enumerate([pairs_only, fluent, *others]))
+    found = {row["doc_id"]: row["score"] for row in lm_scoring.score_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    tokens = {doc: words(text) for doc, text in rows}
+    assert found[0] == pytest.approx(backoff_score(0, tokens, 3)) != pytest.approx(backoff_score(0, tokens, 2))
+    assert found[1] == pytest.approx(backoff_score(1, tokens, 3))
+
+
 @pytest.mark.parametrize("crowded", [passage_dedup.CROWDED, 1])
 def test_passages_are_cut_to_the_byte(docs, texts, crowded, monkeypatch):
     monkeypatch.setattr(passage_dedup, "DEALT_BYTES", 4000)
