@@ -1,10 +1,12 @@
-"""Find lines that nearly equal a line of another place, by edit distance.
-
-If two lines are at most k edits apart and one is cut into k + 1 segments, the
-other holds at least one of them unchanged, shifted by few characters. Each
-distinct line is indexed by its segments, together with its length. It also probes
-the index with those of its own substrings that could be such a segment. Lines that
-meet are compared exactly. All steps are column expressions, joins and aggregations.
+"""Find lines that equal or nearly equal a line of another place, by edit distance.
+
+The longer a line, the more edits it may differ by. If two lines are at most k edits
+apart and one is cut into k + 1 segments, the other holds at least one of them
+unchanged, shifted by few characters. Each distinct line is indexed by its segments,
+whose number and size depend on its length only roughly, so that lines of similar
+length are cut alike. It also probes the index with those of its own substrings that
+could be such a segment. Lines that meet are compared exactly. All steps are column
+expressions, joins and aggregations.
 """
 
 from __future__ import annotations
@@ -14,24 +16,26 @@ from pyspark.sql import functions as F
 
 from monthwise.sources.storage import ensure_checkpoint_dir
 
-MAX_EDITS = 2
-MIN_CHARS = 32
+#: Lines from so many characters on may differ by so many edits, or by one for each 20 characters if that is more.
+FEW_EDITS = {10: 1, 32: 2}
+CHARS_AN_EDIT = 20
 #: Up to so many keys (8 bytes each) of lines to compare are sent to all tasks; beyond it the lines are shuffled.
 FEW_KEYS = 500_000
-_PIECES = 4
+#: Beyond so many edits, trying every place of a line takes fewer probes than trying all shifts of each segment.
+_MANY_EDITS = 40
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document id with the lines that repeat an earlier line.
 
-    Lines of at least ``min_chars`` characters take part. ``n_lines`` counts them,
-    ``n_links`` the different lines within ``max_edits`` of them. ``copies`` and
-    ``near_copies`` number the lines (from 0) that equal, or nearly equal, a line
-    that first occurs earlier, in the order of document id and line. A null text has
-    no lines. Rows with equal ids count as one document, and null ids come first.
+    All lines that are not blank take part. ``n_lines`` counts them, ``n_links`` the
+    different lines near them (see ``near_lines``). ``copies`` and ``near_copies``
+    number the lines (from 0) that equal, or nearly equal, a line that first occurs
+    earlier, in the order of document id and line. A null text has no lines. Rows
+    with equal ids count as one document, and null ids come first.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = _lines(docs, min_chars, id_column, text_column)
+    lines = _lines(docs, id_column, text_column)
     places = lines.select("doc_id", "line_no", F.xxhash64("line").alias("line"))
     firsts = places.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first")).checkpoint()
     links = near_lines(lines.select("line"), max_edits).select("a", "b").checkpoint()
@@ -54,15 +58,21 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     )
 
 
-def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def near_lines(lines: DataFrame, max_edits: int | None = None) -> DataFrame:
     """Pairs of different lines at most ``max_edits`` apart, each pair once.
 
+    By default, the length of the shorter line decides how many edits are allowed.
     ``lines`` has the column ``line``, without nulls. A pair is given by the hashes
     ``a`` < ``b`` of its lines, with its ``distance``.
     """
-    distinct = lines.select("line").distinct().withColumn("key", F.xxhash64("line"))
-    index = distinct.select("key", F.explode(F.array(*_segments(F.col("line"), max_edits))).alias("segment"))
-    probes = distinct.select("key", F.explode(F.array(*_probes(F.col("line"), max_edits))).alias("segment"))
+    distinct = lines.select("line").distinct().select(F.xxhash64("line").alias("key"), "line", F.length("line").alias("length"))
+    own = F.array(_cut(F.col("length"), max_edits))
+    shortest = F.greatest(F.col("length") - _allowed(F.col("length"), max_edits), F.lit(0))
+    shorter = F.array_distinct(F.transform(F.sequence(shortest, F.col("length")), lambda length: _cut(length, max_edits)))
+    index, probes = [
+        distinct.select("key", "line", "length", F.explode(cuts).alias("cut")).where("cut.edits > 0").select("key", F.explode(_segments(probing)).alias("segment"))
+        for cuts, probing in ((own, False), (shorter, True))
+    ]
     met = index.withColumnRenamed("key", "a").join(probes.withColumnRenamed("key", "b"), "segment").where("a <> b")
     pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().checkpoint()
@@ -71,93 +81,58 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     texts = lines.select(F.xxhash64("line").alias("key"), "line").join(wanted, "key", "left_semi").dropDuplicates(["key", "line"]).checkpoint()
     sides = [texts.select(F.col("key").alias(side), F.col("line").alias(f"line_{side}")) for side in ("a", "b")]
     compared = pairs.join(sides[0], "a").join(sides[1], "b")
-    near = F.when(_pieces_kept(F.col("line_a"), F.col("line_b"), max_edits), edit_distance(F.col("line_a"), F.col("line_b"), max_edits))
-    return compared.withColumn("distance", near).where("distance is not null").select("a", "b", "distance")
+    allowed = _allowed(F.least(F.length("line_a"), F.length("line_b")), max_edits)
+    return compared.withColumn("distance", edit_distance(F.col("line_a"), F.col("line_b"), allowed)).where("distance is not null").select("a", "b", "distance")
 
 
-def _lines(docs: DataFrame, min_chars: int, id_column: str, text_column: str) -> DataFrame:
-    lines = docs.select(docs[id_column].alias("doc_id"), F.posexplode(F.split(docs[text_column], "\n")).alias("line_no", "line"))
-    return lines.where(F.length("line") >= min_chars)
+def edit_distance(a: Column, b: Column, max_edits: Column | int) -> Column:
+    """The edit distance of two texts, or null if it is beyond ``max_edits``."""
+    limit = F.lit(max_edits)
+    distance = F.when(F.abs(F.length(a) - F.length(b)) <= limit, F.call_function("levenshtein", a, b, limit))
+    return F.when(distance >= 0, distance)
 
 
-def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
-    """Start (from 1) and size of a segment of a line cut into ``parts``; later ones take what is over."""
-    size, over = F.floor(length / parts).cast("int"), length % parts
-    start = number * size + F.greatest(F.lit(0), over - (parts - number)) + 1
-    return start, size + (over >= parts - number).cast("int")
+def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    lines = docs.select(docs[id_column].alias("doc_id"), F.posexplode(F.split(docs[text_column], "\n")).alias("line_no", "line"))
+    return lines.where(F.col("line").rlike(r"\S"))
 
 
-def _segments(line: Column, max_edits: int) -> list[Column]:
-    length, parts = F.length(line), max_edits + 1
-    found = []
-    for number in range(parts):
-        start, size = _segment(length, number, parts)
-        found.append(F.xxhash64(length, F.lit(number), F.substring(line, start, size)))
-    return found
+def _allowed(length: Column, max_edits: int | None) -> Column:
+    """How many edits a line of this length may differ by."""
+    if max_edits is not None:
+        return F.lit(max_edits)
+    few = [F.when(length >= chars, edits).otherwise(0) for chars, edits in FEW_EDITS.items()]
+    return F.greatest(*few, F.floor(length / CHARS_AN_EDIT).cast("int"))
 
 
-def _probes(line: Column, max_edits: int) -> list[Column]:
-    """The substrings that can equal a segment of a line that is as long, or up to ``max_edits`` shorter.
+def _cut(length: Column, max_edits: int | None) -> Column:
+    """How lines of about this length are cut: ``edits`` + 1 segments of ``size`` characters.
 
-    Edits before and after the segment both count towards the limit, which bounds
-    how far a segment can have moved.
-    """
-    length, parts = F.length(line), max_edits + 1
-    found = []
-    for shorter in range(max_edits + 1):
-        for number in range(parts):
-            start, size = _segment(length - shorter, number, parts)
-            after = max_edits - number
-            for shift in range(max(-number, shorter - after), min(number, shorter + after) + 1):
-                found.append(F.xxhash64(length - shorter, F.lit(number), F.substring(line, start + shift, size)))
-    return found
-
-
-def _pieces_kept(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether ``b`` can be near ``a``: each edit spoils at most one of the pieces of ``a``.
-
-    Lines that share one segment by chance mostly fail here, at a fraction of the
-    cost of comparing them.
+    Lengths with the same first four binary digits share a cut, which suits the
+    shortest (``chars``) and allows the edits of the longest.
     """
-    parts = _PIECES * (max_edits + 1)
-    pieces = [F.substring(a, *_segment(F.length(a), number, parts)) for number in range(parts)]
-    return sum((F.contains(b, piece).cast("int") for piece in pieces), F.lit(0)) >= parts - max_edits
+    step = F.pow(F.lit(2), F.greatest(F.length(F.bin(length)) - 4, F.lit(0))).cast("int")
+    chars = length - length % step
+    edits = _allowed(chars + step - 1, max_edits)
+    return F.struct(chars.alias("chars"), edits.alias("edits"), F.floor(chars / (edits + 1)).cast("int").alias("size"))
 
 
-def edit_distance(a: Column, b: Column, max_edits: int) -> Column:
-    """The edit distance of two texts, or null if it is beyond ``max_edits``.
+def _segments(probing: bool) -> Column:
+    """The hashed segments of ``line``, or all its substrings that can equal a segment of a line with this ``cut``.
 
-    A bit stands for a diagonal of the edit matrix, ``max_edits`` to either side of
-    the main one. For each number of edits, a mask holds the diagonals reached so
-    far. Each character of ``a`` moves all diagonals at once.
+    The first half of the segments is placed from the start of the line, the other
+    half from its end. Some unchanged segment has at most as many edits before it as
+    segments, and likewise after it, which bounds how far it can have moved.
     """
-    full = (1 << (2 * max_edits + 1)) - 1
-    chars = F.split(b, "")
-    shifted = [F.concat(F.array_repeat(F.lit(None).cast("string"), max_edits - bit), chars) for bit in range(max_edits)]
-    shifted += [F.slice(chars, bit + 1, F.size(chars)) for bit in range(max_edits + 1)]
-    columns = F.arrays_zip(F.split(a, "").alias("char"), *[other.alias(f"other_{bit}") for bit, other in enumerate(shifted)])
-
-    def step(masks: Column, place: Column) -> Column:
-        match = F.lit(0)
-        for bit in range(len(shifted)):
-            match = match.bitwiseOR(F.when(place[f"other_{bit}"] == place["char"], 1 << bit).otherwise(0))
-        return F.transform(F.array(match), lambda hits: _moved([masks[edits] for edits in range(max_edits + 1)], hits, full))[0]
-
-    start, first = [], 1 << max_edits
-    for _ in range(max_edits + 1):
-        start.append(F.lit(first))
-        first = (first | first << 1) & full
-    end = F.aggregate(F.slice(columns, 1, F.length(a)), F.array(*start), step)
-    gap = F.length(b) - F.length(a)
-    reached = F.transform(end, lambda mask, edits: F.when(F.getbit(mask, F.greatest(gap + max_edits, F.lit(0))) == 1, edits))
-    return F.when(F.abs(gap) <= max_edits, F.array_min(reached))
-
-
-def _moved(masks: list[Column], match: Column, full: int) -> Column:
-    """The masks after one more character: matches stay free; replacing, dropping and adding cost one edit."""
-    state = masks[0].bitwiseAND(match)
-    moved = [state]
-    for before, mask in zip(masks, masks[1:]):
-        state = mask.bitwiseAND(match).bitwiseOR(before).bitwiseOR(F.shiftright(before, 1)).bitwiseOR(F.shiftleft(state, 1)).bitwiseAND(F.lit(full))
-        moved.append(state)
-    return F.array(*moved)
+    line, length, cut = F.col("line"), F.col("length"), F.col("cut")
+    numbers = F.sequence(F.lit(0), cut["edits"])
+
+    def moved(number: Column) -> Column:
+        after = cut["edits"] - number
+        start = F.when(number <= after, number * cut["size"]).otherwise(length - (after + 1) * cut["size"]) + 1
+        reach = F.least(number, after) if probing else F.lit(0)
+        return F.transform(F.sequence(-reach, reach), lambda shift: F.xxhash64(cut["chars"], number, F.substring(line, start + shift, cut["size"])))
+
+    places = F.sequence(F.lit(1), F.greatest(length - cut["size"] + 1, F.lit(1))) if probing else F.transform(numbers, lambda number: number * cut["size"] + 1)
+    anywhere = F.transform(F.array(F.split(line, "")), lambda chars: F.transform(places, lambda place: F.xxhash64(cut["chars"], F.slice(chars, place, cut["size"]))))
+    return F.flatten(F.when(cut["edits"] <= _MANY_EDITS, F.transform(numbers, moved)).otherwise(anywhere))

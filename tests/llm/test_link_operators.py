@@ -38,11 +38,31 @@ def test_edit_distance_and_near_lines(spark):
         assert line_dedup.near_lines(frame, edits).count() == pairs.where(exact <= edits).count()
 
 
+def test_longer_lines_may_differ_by_more_edits(spark):
+    rng = random.Random(3)
+    lines = set()
+    for size in [*range(8, 70, 3), 90, 127, 130, 260, 500, 790, 900, 1500]:
+        line = "".join(rng.choice("abcdefgé ") for _ in range(size))
+        lines.add(line)
+        for edits in {1, 2, 3, size // 20 + 1, max(size // 20, 1)}:
+            for spread in (range(edits), range(0, size, -(-size // edits))):
+                signs = list(line)
+                for at in spread:
+                    signs[at] = rng.choice(["", "X", signs[at] + "Y"])
+                lines.add("".join(signs))
+    frame = spark.createDataFrame([(line,) for line in lines], "line string")
+    shorter = F.least(F.length("l.line"), F.length("r.line"))
+    allowed = F.when(shorter >= 60, F.floor(shorter / 20)).when(shorter >= 32, 2).when(shorter >= 10, 1).otherwise(0)
+    pairs = frame.alias("l").crossJoin(frame.alias("r")).where("l.line < r.line").where(F.levenshtein("l.line", "r.line") <= allowed)
+    expected = {tuple(sorted(row)) for row in pairs.select(F.xxhash64("l.line"), F.xxhash64("r.line")).collect()}
+    assert {(row["a"], row["b"]) for row in line_dedup.near_lines(frame).collect()} == expected
+
+
 def test_repeated_lines_name_later_copies(spark):
     line = "This line is long enough to take part in it."
     rows = [(1, f"{line}\nshort"), (2, f"short\n{line[:-1]}!\n{line}"), (3, None), (None, "")]
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    assert {row["doc_id"]: tuple(row)[1:] for row in found} == {1: (1, 1, [], []), 2: (2, 2, [2], [1]), 3: (0, 0, [], []), None: (0, 0, [], [])}
+    assert {row["doc_id"]: tuple(row)[1:] for row in found} == {1: (2, 1, [], []), 2: (3, 2, [0, 2], [1]), 3: (0, 0, [], []), None: (0, 0, [], [])}
 
 
 def test_components_equal_plain_search(spark):
