@@ -33,7 +33,7 @@ class Format:
     replace: Callable[[Column, str, bool], Column]
 
 
-def feistel(left: Column, right: Column, bases: tuple[int, int], key: str, tweak: str, invert: bool = False) -> tuple[Column, Column]:
+def feistel(left: Column, right: Column, bases: tuple[int | Column, int | Column], key: str, tweak: str, invert: bool = False) -> tuple[Column, Column]:
     """Permute the pairs with ``0 <= left < bases[0]`` and ``0 <= right < bases[1]``."""
     step = -1 if invert else 1
 
@@ -86,7 +86,39 @@ def _luhn_value(digit: Column, doubled: Column) -> Column:
 
 
 def _card(text: Column, key: str, invert: bool) -> Column:
-    """13 to 19 digits with a valid last digit: the others are permuted, the last follows."""
+    """The longest part that is a valid number is replaced: a security code or other number may stand next to it.
+
+    Shorter parts begin and end at separators, in groups of three or more digits;
+    columns of small numbers would too often be valid by chance.
+    """
+    places = F.sequence(F.lit(1), F.length(text))
+
+    def is_digit(place: Column) -> Column:
+        return place.between(1, F.length(text)) & F.substring(text, place, F.lit(1)).rlike("[0-9]")
+
+    starts = F.filter(places, lambda place: is_digit(place) & ~is_digit(place - 1))
+    ends = F.filter(places, lambda place: is_digit(place) & ~is_digit(place + 1))
+
+    def part(start: Column, end: Column) -> Column:
+        return F.struct((start - end).alias("order"), start.alias("start"), F.substring(text, start, end - start + 1).alias("number"))
+
+    parts = F.array_sort(F.flatten(F.transform(starts, lambda start: F.transform(ends, lambda end: part(start, end)))))
+    valid = F.filter(parts, lambda found: ((found["number"] == text) | found["number"].rlike("^[0-9]{3,}(?:[ -][0-9]{3,})*$")) & _is_card_number(_digits(found["number"])))
+
+    def replaced(found: Column) -> Column:
+        before = F.substring(text, F.lit(1), found["start"] - 1)
+        return F.concat(before, _card_number(found["number"], key, invert), F.substring(text, found["start"] + F.length(found["number"]), F.length(text)))
+
+    return F.get(F.transform(F.slice(valid, 1, 1), replaced), F.lit(0))
+
+
+def _is_card_number(digits: Column) -> Column:
+    """13 to 19 digits, of which the last one fits the others."""
+    return F.length(digits).between(13, 19) & (F.substring(digits, -1, 1) == _check_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)))
+
+
+def _card_number(text: Column, key: str, invert: bool) -> Column:
+    """All digits but the last are permuted; the last follows."""
     digits = _digits(text)
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
     new = F.lit(None).cast("string")
@@ -95,18 +127,26 @@ def _card(text: Column, key: str, invert: bool) -> Column:
         left, right = feistel(_number(body, 1, half), _number(body, half + 1, size - half), (10**half, 10 ** (size - half)), key, f"card{size}", invert)
         permuted = F.concat(F.lpad(left.cast("string"), half, "0"), F.lpad(right.cast("string"), size - half, "0"))
         new = F.when(F.length(body) == size, permuted).otherwise(new)
-    valid = F.substring(digits, -1, 1) == _check_digit(body)
-    return F.when(valid, _refilled(text, F.concat(new, _check_digit(new))))
+    return _refilled(text, F.concat(new, _check_digit(new)))
 
 
 def _phone(text: Column, key: str, invert: bool) -> Column:
-    """Ten digits, area code and exchange from 200 on, after an optional country code 1."""
+    """Ten digits after an optional country code 1.
+
+    Numbers whose area code and exchange start from 200, as real ones do, are
+    permuted among themselves, and so are those with a lower area code and those
+    with only a lower exchange.
+    """
     digits = _digits(text)
     national = F.substring(digits, -10, 10)
-    area, rest = _number(national, 1, 3) - 200, _number(national, 4, 7) - 2_000_000
-    left, right = feistel(area, rest, (800, 8_000_000), key, "phone", invert)
-    new = F.concat((left + 200).cast("string"), (right + 2_000_000).cast("string"))
-    return F.when((area >= 0) & (rest >= 0), _refilled(text, F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), new)))
+    area, rest = _number(national, 1, 3), _number(national, 4, 7)
+    low_area, low_rest = area < 200, rest < 2_000_000
+    first_area = F.when(low_area, 0).otherwise(200)
+    first_rest = F.when(low_area | low_rest, 0).otherwise(2_000_000)
+    bases = F.when(low_area, 200).otherwise(800), F.when(low_area, 10_000_000).when(low_rest, 2_000_000).otherwise(8_000_000)
+    left, right = feistel(area - first_area, rest - first_rest, bases, key, "phone", invert)
+    new = F.concat(F.lpad((left + first_area).cast("string"), 3, "0"), F.lpad((right + first_rest).cast("string"), 7, "0"))
+    return _refilled(text, F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), new))
 
 
 def _social_number(text: Column, key: str, invert: bool) -> Column:
@@ -181,8 +221,9 @@ def pseudonymised(text: Column, key: str, invert: bool = False) -> Column:
 def pseudonymise(docs: DataFrame, key: str, invert: bool = False, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, ``text`` with pseudonyms, and ``n_replaced`` and ``kinds`` of what was replaced.
 
-    ``invert`` turns numbers and dates back under the same key. A null text stays
-    null, with nothing replaced. Repeated rows give repeated results.
+    ``invert`` turns numbers and dates back under the same key, except a card number
+    whose pseudonym happens to form a longer valid number with digits next to it. A
+    null text stays null, with nothing replaced. Repeated rows give repeated results.
     """
     parts = docs.select(docs[id_column].alias("doc_id"), pseudonymised(docs[text_column], key, invert).alias("parts"))
     replaced = F.filter("parts", lambda part: part["new"].isNotNull())
