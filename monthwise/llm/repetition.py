@@ -30,7 +30,8 @@ class RepetitionLimits:
     """When a document is rejected.
 
     ``passage_words``: shortest repeat that counts as repeated text.
-    ``covered_share``: largest share of words inside such repeats.
+    ``covered_share``: largest share of words inside such repeats, all occurrences
+    counted. It lies well below ``window_share``, since long repeats are rarely chance.
     ``longest_share`` and ``longest_words``: one repeat may exceed one of these, not both.
     """
 
@@ -38,8 +39,8 @@ class RepetitionLimits:
     window_words: int = 3
     window_share: float = 0.5
     passage_words: int = 10
-    covered_share: float = 0.45
-    longest_share: float = 0.2
+    covered_share: float = 0.2
+    longest_share: float = 0.1
     longest_words: int = 100
 
 

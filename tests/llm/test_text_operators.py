@@ -41,6 +41,17 @@ def test_repetition_counts(docs, texts):
         assert row["base_failed"] == (len(tokens) < 50 or 2 * row["n_repeat_words"] > len(tokens))
 
 
+def test_long_repeats_fail_where_short_windows_pass(spark):
+    def text(size: int, repeat: int) -> str:
+        tokens = [f"w{at}" for at in range(size - repeat)]
+        return " ".join(tokens + tokens[:repeat])
+
+    rows = [(1, text(3000, 550)), (2, text(3000, 350)), (3, text(3000, 90)), (4, text(400, 60))]
+    found = {row["doc_id"]: row for row in repetition.repetition_report(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert not any(row["base_failed"] for row in found.values())
+    assert {doc: row["kept"] for doc, row in found.items()} == {1: False, 2: False, 3: True, 4: False}
+
+
 def test_repetition_keeps_rows_whole(docs):
     kept = {row["doc_id"] for row in repetition.repetition_report(docs).where("kept").collect()}
     left = repetition.drop_repetitive(docs)
