@@ -59,9 +59,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, id_column: str =
 
     Columns: ``doc_id``, ``n_words``, ``n_hit``, ``items`` (sorted distinct item
     ids), ``longest_match`` (words) and ``longest_match_at`` (word index, null
-    without a match). Null texts count as empty, items without words match
-    nothing, and an item whose id is null marks words but is not listed. Repeated
-    rows give repeated results.
+    without a match). A match shorter than ``window_words``, or than its whole item
+    if that is shorter, counts as none. Null texts count as empty, items without
+    words match nothing, and an item whose id is null marks words but is not listed.
+    Repeated rows give repeated results.
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     rows = docs.select(
