@@ -7,10 +7,12 @@ Each function takes a session and a folder that holds ``documents.parquet``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm import decontamination, line_dedup, lm_scoring, mixing, passage_dedup, pseudonyms, repetition, secret_scan, sharding, simhash
+from monthwise.llm import byte_pairs, decontamination, line_dedup, lm_scoring, mixing, passage_dedup, periodic_runs, pseudonyms, repetition, secret_scan, sharding, simhash
 
 N_SHARDS = 40
 PSEUDONYM_KEY = "corpus-pseudonyms-1"
@@ -95,3 +97,32 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its shard and its place there, with shards of nearly equal size in bytes."""
     placed = sharding.assign_shards(read(spark, folder, "documents"), N_SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the number of tokens, and digests of its token ids and of the bytes they decode to."""
+    ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    decoded = byte_pairs.decode_tokens(byte_pairs.encode_texts(read(spark, folder, "documents"), ranks), ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("content", 256).alias("decoded_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, its runs of repeated words, the one with most periods, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.periodic_runs(docs)
+
+    def more_periods(best: Column, run: Column) -> Column:
+        more = best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(more, run).otherwise(best)
+
+    best = F.aggregate("runs", F.lit(None).cast(found.schema["runs"].dataType.elementType), more_periods)
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
