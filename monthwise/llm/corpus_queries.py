@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm import byte_pairs, decontamination, line_dedup, lm_scoring, mixing, passage_dedup, periodic_runs, pseudonyms, repetition, secret_scan, sharding, simhash
+from monthwise.llm import alignment, byte_pairs, decontamination, line_dedup, lm_scoring, mixing, passage_dedup, periodic_runs, pseudonyms, repetition, secret_scan, sharding, simhash
 
 N_SHARDS = 40
 PSEUDONYM_KEY = "corpus-pseudonyms-1"
@@ -104,6 +104,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how the tokens of two tokenizers line up, and how usual its linked tokens are in the corpus."""
+    pair = alignment.TokenizerPair.read(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.align_texts(read(spark, folder, "documents"), pair).withColumn("groups_sha256", digest).drop("groups")
+
+
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number of tokens, and digests of its token ids and of the bytes they decode to."""
     ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
