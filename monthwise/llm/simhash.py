@@ -92,9 +92,10 @@ def block_fingerprints(block: Block, shingle_words: int) -> np.ndarray:
     tail = np.minimum(head + shingle_words, np.repeat(words.first[1:], shingles)) - 1
     digest = xxhash.xxh64_intdigest
     hashes = np.array([digest(spaced[a:b], SEED) for a, b in zip(starts[head].tolist(), ends[tail].tolist(), strict=True)], np.uint64)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    set_bits = np.add.reduceat(bits, first[filled], axis=0, dtype=np.int64)
-    result[filled] = np.packbits(2 * set_bits > shingles[filled, None], axis=1, bitorder="little").view(np.uint64).ravel()
+    half = shingles[filled] // 2
+    for bit in np.arange(64, dtype=np.uint64):
+        set_bits = np.add.reduceat((hashes >> bit) & np.uint64(1), first[filled]).astype(np.int64)
+        result[filled] |= (set_bits > half).astype(np.uint64) << bit
     return result
 
 
