@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from monthwise.llm.csr import Incidence
+from monthwise.llm.texts import packed, spread, unpacked
+from monthwise.sources.storage import run_folder
 
 #: Signs that link tokens: any shared byte, the same last byte, or the same group.
 RELATIONS = ("overlap", "end", "group")
 #: So many different units are remembered in a task; then it starts anew.
 MAX_UNITS = 200_000
-_ROWS_AT_ONCE = 1000
+#: Rows of a batch whose units, or whose links, are held at once.
+TEXTS_AT_ONCE = 1000
+_ROWS_AT_ONCE = 4000
+SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _UNIT = re.compile(r"(?<=\S)(?=[ \n])")
 _BLANK = "▁"
 
@@ -51,16 +57,16 @@ class TokenizerPair:
 
 @dataclass
 class Units:
-    """Alignments of different units: ``links`` holds those of unit ``i`` from ``first[i]`` to ``first[i + 1]``."""
+    """Alignments of different units, by number; unit ``i`` has the next ``sizes[i, 3]`` rows of ``links``."""
 
     number: dict[str, int] = field(default_factory=dict)
     groups: list[str] = field(default_factory=list)
-    sizes: list[np.ndarray] = field(default_factory=lambda: [np.zeros((0, 4), np.int64)])
-    links: list[np.ndarray] = field(default_factory=lambda: [np.zeros((0, 2), np.int64)])
+    sizes: np.ndarray = field(default_factory=lambda: np.zeros((0, 4), np.int32))
+    links: np.ndarray = field(default_factory=lambda: np.zeros((0, 2), np.uint32))
 
 
 class Aligner:
-    """Encodes and aligns units; built in each task."""
+    """Encodes and aligns texts; built in each task."""
 
     def __init__(self, pair: TokenizerPair, relation: str = "end"):
         if relation not in RELATIONS:
@@ -75,39 +81,56 @@ class Aligner:
         if any(b" " in token.lstrip(b" ") or b"\n" in token[:-1] + token[1:] for token in self.bytes_b):
             raise ValueError("the piece model joins words with the white space after them")
         self.sizes_a, self.sizes_b = (np.array([len(token) for token in tokens], np.int64) for tokens in (self.bytes_a, self.bytes_b))
+        # A token's text in a list of groups ends with what comes next: a token of the same side, or the other side.
+        names = [[f"{number}{sign}" for sign in signs for number in range(len(tokens))] for tokens, signs in ((self.bytes_a, ",|"), (self.bytes_b, ",;"))]
+        self.names = np.array(names[0] + names[1], object)
         self.units = Units()
 
-    def add(self, texts: list[str]) -> list[list[str]]:
-        """The units of each text, after aligning those not yet known."""
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+        """For each text its sizes (``n_a, n_b, n_groups, n_links``) and groups; the links of all texts, and where each text's begin."""
+        if len(self.units.number) >= MAX_UNITS:
+            self.units = Units()
         cut = [_UNIT.split(f" {text}") if text else [] for text in texts]
-        new = list({unit for units in cut for unit in units} - self.units.number.keys())
-        if new:
-            self._align(new)
-        return cut
-
-    def _align(self, new: list[str]) -> None:
+        flat = list(chain.from_iterable(cut))
+        if new := list(set(flat) - self.units.number.keys()):
+            self._add(new)
+        numbers = np.fromiter(map(self.units.number.__getitem__, flat), np.int64, len(flat))
+        edges = np.append(0, np.cumsum([len(units) for units in cut])).astype(np.int64)
+        sizes, groups = self.units.sizes[numbers], self.units.groups
+        whole = np.diff(np.append(0, np.cumsum(sizes[:, 0] < 0))[edges]) == 0
+        sizes = sizes * np.repeat(whole, np.diff(edges))[:, None]
+        first = np.cumsum(self.units.sizes[:, 3], dtype=np.int64) - self.units.sizes[:, 3]
+        links = self.units.links[spread(first[numbers], sizes[:, 3].astype(np.int64))]
+        sums = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(sizes, axis=0, dtype=np.int64)])[edges], axis=0)
+        places = numbers.tolist()
+        named = [";".join([groups[at] for at in places[low:high]]) if kept else "" for low, high, kept in zip(edges.tolist(), edges[1:].tolist(), whole.tolist())]
+        return sums, links, np.append(0, np.cumsum(sums[:, 3])), named
+
+    def _add(self, new: list[str]) -> None:
+        """Encode and align units not seen before; one whose bytes change gets no tokens, and -1 as its size."""
         ids_a = [found.ids for found in self.first.encode_batch_fast(new, add_special_tokens=False)]
         # A line break in front keeps the piece model from adding a blank to the unit; the two come first in the result.
         ids_b = [found[2:] for found in self.second.encode([f"\n{unit}" for unit in new], num_threads=1)]
         wanted = [unit.encode() for unit in new]
-        whole = np.array([_content(a, self.bytes_a) == text and _content(b, self.bytes_b) == text for a, b, text in zip(ids_a, ids_b, wanted, strict=True)])
-        ids_a, ids_b = ([ids if fits else [] for ids, fits in zip(found, whole.tolist(), strict=True)] for found in (ids_a, ids_b))
-        n_a, n_b = (np.array([len(ids) for ids in found], np.int64) for found in (ids_a, ids_b))
-        a, b = (np.array([number for ids in found for number in ids], np.int64) for found in (ids_a, ids_b))
+        whole = np.ones(len(new), bool)
+        for ids, tokens in ((ids_a, self.bytes_a), (ids_b, self.bytes_b)):
+            if _content(chain.from_iterable(ids), tokens) != b"".join(wanted):
+                whole &= [_content(found, tokens) == text for found, text in zip(ids, wanted, strict=True)]
+        if not whole.all():
+            ids_a, ids_b = ([ids if fits else [] for ids, fits in zip(found, whole.tolist(), strict=True)] for found in (ids_a, ids_b))
+        n_a, n_b = (np.fromiter(map(len, found), np.int64, len(new)) for found in (ids_a, ids_b))
+        a, b = (np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum())) for found, sizes in ((ids_a, n_a), (ids_b, n_b)))
         ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
         cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
         group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
         unit_of_group = np.repeat(np.arange(len(new)), n_a)[np.searchsorted(ends_a, cuts)]
         row, column = self._linked(a, b, ends_a, ends_b, group_a, group_b, len(cuts))
-        n_groups = np.bincount(unit_of_group, minlength=len(new))
-        n_links = np.bincount(unit_of_group[group_a[row]], minlength=len(new))
-        named = _group_names(a, b, group_a, group_b, len(cuts))
-        edges = np.append(0, np.cumsum(n_groups)).tolist()
+        n_groups, n_links = (np.bincount(unit_of_group[groups], minlength=len(new)) for groups in (slice(None), group_a[row]))
         units = self.units
+        units.groups += self._named(a, b, group_a, group_b, n_a + n_b)
         units.number.update(zip(new, range(len(units.number), len(units.number) + len(new)), strict=True))
-        units.groups += [";".join(named[low:high]) for low, high in zip(edges, edges[1:])]
-        units.sizes.append(np.column_stack([np.where(whole, n_a, -1), n_b, n_groups, n_links]))
-        units.links.append(np.column_stack([a[row], b[column]]))
+        units.sizes = np.concatenate([units.sizes, np.column_stack([np.where(whole, n_a, -1), n_b, n_groups, n_links]).astype(np.int32)])
+        units.links = np.concatenate([units.links, np.column_stack([a[row], b[column]]).astype(np.uint32)])
 
     def _linked(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows and columns of the product of both incidence matrices."""
@@ -121,121 +144,93 @@ class Aligner:
         row, column, _ = sides[0].times(sides[1].transposed())
         return row, column
 
-    def known(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sizes of all units, their links, and where each unit's links begin."""
-        units = self.units
-        units.sizes, units.links = [np.concatenate(units.sizes)], [np.concatenate(units.links)]
-        return units.sizes[0], units.links[0], np.append(0, np.cumsum(units.sizes[0][:, 3]))
-
-    def is_full(self) -> bool:
-        return len(self.units.number) >= MAX_UNITS
+    def _named(self, a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, n_tokens: np.ndarray) -> list[str]:
+        """The groups of each unit as text: within a group, the first tokenizer's ids come first."""
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        last_a, last_b = (np.append(group[1:] != group[:-1], True)[: len(group)] for group in (group_a, group_b))
+        codes = np.concatenate([a + last_a * len(self.bytes_a), b + last_b * len(self.bytes_b) + 2 * len(self.bytes_a)])
+        signs = self.names[codes[order]].tolist()
+        edges = np.append(0, np.cumsum(n_tokens)).tolist()
+        return ["".join(signs[low:high])[:-1] for low, high in zip(edges, edges[1:])]
 
 
-def align_texts(docs: DataFrame, pair: TokenizerPair, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document with its alignment, links being tokens that end together.
+def align_texts(docs: DataFrame, pair: TokenizerPair, relation: str = "end", id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document with its alignment, written once to shared storage.
 
     ``n_a``, ``n_b``: tokens. ``n_groups``, and ``groups`` as text: the ids of both
-    sides, as in ``1,2|3;4|5,6``. ``n_links``; ``count_sum``, the sum over links of how
-    often the corpus links the same two ids; ``n_best``, the links whose ids are linked
-    as often as any with that id of the piece model.
+    sides, as in ``1,2|3;4|5,6``. ``n_links``, and ``links``: the ids that are linked
+    under one of :data:`RELATIONS`, packed (see :func:`linked_ids`).
 
     A null or empty text has no tokens, nor has one that the piece model doesn't keep
-    byte for byte, such as one with U+2581. Repeated rows count repeatedly.
-
-    The counts of linked ids are sent to all tasks. Of two tokens that end together,
-    one's bytes end the other's. A token has no more endings than bytes, so there are
-    fewer such pairs than bytes in both vocabularies, whatever the corpus.
+    byte for byte, such as one with U+2581. Repeated rows give repeated results.
     """
-    counted = link_counts(docs, pair, text_column=text_column).toArrow()
-    ids_a, ids_b, counts = (counted.column(name).to_numpy() for name in ("a", "b", "links"))
-    keys = ids_a << 32 | ids_b
-    order = np.argsort(keys)
-    best = np.zeros(int(ids_b.max(initial=0)) + 1, np.int64)
-    np.maximum.at(best, ids_b, counts)
-    shared = docs.sparkSession.sparkContext.broadcast((keys[order], counts[order], (counts == best[ids_b])[order]))
     rows = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, is_best = shared.value
-        aligner, done, totals = Aligner(pair), 0, np.zeros((0, 6), np.int64)
-        for batch in _small(batches):
-            if aligner.is_full():
-                aligner.units, done, totals = Units(), 0, totals[:0]
-            texts = aligner.add(batch.column(1).to_pylist())
-            sizes, links, first = aligner.known()
-            if done < len(sizes):
-                at = np.searchsorted(keys, links[first[done] :, 0] << 32 | links[first[done] :, 1])
-                edges = first[done:] - first[done]
-                sums = [np.diff(np.append(0, np.cumsum(values[at]))[edges]) for values in (is_best.astype(np.int64), counts)]
-                totals = np.concatenate([totals, np.column_stack([sizes[done:], *sums])])
-                done = len(sizes)
-            yield _summed(batch.column(0), texts, aligner.units, totals)
-
-    names = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-    return rows.mapInArrow(align, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{name} bigint' for name in names)}, groups string")
-
-
-def link_counts(docs: DataFrame, pair: TokenizerPair, relation: str = "end", text_column: str = "text") -> DataFrame:
-    """``a``, ``b`` and ``links``: how often the corpus links each two ids, under any of :data:`RELATIONS`."""
+        aligner = Aligner(pair, relation)
+        for batch in _small(batches, TEXTS_AT_ONCE):
+            sums, links, edges, groups = aligner.align(batch.column(1).to_pylist())
+            packed_links = [packed(links[low:high].T.ravel()) for low, high in zip(edges, edges[1:])]
+            columns = [*map(pa.array, sums.T), pa.array(packed_links, pa.binary()), pa.array(groups, pa.string())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *SIZES, "links", "groups"])
+
+    sizes = ", ".join(f"{name} bigint" for name in SIZES)
+    folder = run_folder(docs.sparkSession, "aligned")
+    rows.mapInArrow(align, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {sizes}, links binary, groups string").write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, seen = Aligner(pair, relation), np.zeros(0, np.int64)
-        for batch in _small(batches):
-            texts = aligner.add(batch.column(0).to_pylist())
-            seen = np.append(seen, np.zeros(len(aligner.units.number) - len(seen), np.int64))
-            sizes = aligner.known()[0]
-            numbers, edges = _numbered(texts, aligner.units)
-            whole = _whole(sizes[numbers, 0], edges)
-            seen += np.bincount(numbers[np.repeat(whole, np.diff(edges))], minlength=len(seen))
-            if aligner.is_full():
-                yield _counted(aligner, seen)
-                aligner.units, seen = Units(), seen[:0]
-        yield _counted(aligner, seen)
 
-    found = docs.select(docs[text_column].alias("text")).mapInArrow(count, "a bigint, b bigint, links bigint")
-    return found.groupBy("a", "b").agg(F.sum("links").alias("links"))
+def linked_ids(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All linked ids of a column of packed links, as ``a << 32 | b``, and how many each row has."""
+    pairs = [unpacked(row, np.uint32).reshape(2, -1) for row in links.to_pylist()]
+    a, b = np.concatenate([np.zeros((2, 0), np.uint32), *pairs], axis=1).astype(np.int64)
+    return a << 32 | b, np.array([row.shape[1] for row in pairs], np.int64)
 
 
-def _counted(aligner: Aligner, seen: np.ndarray) -> pa.RecordBatch:
-    sizes, links, _ = aligner.known()
-    keys, inverse = np.unique(links[:, 0] << 32 | links[:, 1], return_inverse=True)
-    counts = np.zeros(len(keys), np.int64)
-    np.add.at(counts, inverse, np.repeat(seen, sizes[:, 3]))
-    used = counts > 0
-    return pa.RecordBatch.from_arrays([pa.array(keys[used] >> 32), pa.array(keys[used] & 0xFFFFFFFF), pa.array(counts[used])], ["a", "b", "links"])
+def link_counts(aligned: DataFrame) -> DataFrame:
+    """``a``, ``b`` and ``links``: how often the corpus links each two ids."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small(batches, _ROWS_AT_ONCE):
+            keys, counts = np.unique(linked_ids(batch.column(0))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys >> 32), pa.array(keys & 0xFFFFFFFF), pa.array(counts)], ["a", "b", "links"])
 
-def _numbered(texts: list[list[str]], units: Units) -> tuple[np.ndarray, np.ndarray]:
-    """The units of all texts by number, and where each text's begin."""
-    edges = np.append(0, np.cumsum([len(text) for text in texts])).astype(np.int64)
-    return np.fromiter((units.number[unit] for text in texts for unit in text), np.int64, int(edges[-1])), edges
+    return aligned.select("links").mapInArrow(count, "a bigint, b bigint, links bigint").groupBy("a", "b").agg(F.sum("links").alias("links"))
 
 
-def _whole(n_a: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Whether all units of a text kept their bytes."""
-    return np.diff(np.append(0, np.cumsum(n_a < 0))[edges]) == 0
+def usual_links(aligned: DataFrame) -> DataFrame:
+    """``aligned``, under the relation ``end``, with how usual a document's links are.
 
+    ``count_sum`` is the sum over links of how often the corpus links the same two ids,
+    ``n_best`` the number of links whose ids are linked as often as any with that id of
+    the piece model.
 
-def _summed(ids: pa.Array, texts: list[list[str]], units: Units, totals: np.ndarray) -> pa.RecordBatch:
-    numbers, edges = _numbered(texts, units)
-    whole = _whole(totals[numbers, 0], edges)
-    columns = [np.where(whole, np.diff(np.append(0, np.cumsum(totals[numbers, at]))[edges]), 0) for at in range(totals.shape[1])]
-    names, places = units.groups, numbers.tolist()
-    groups = [";".join([names[at] for at in places[low:high]]) if kept else "" for low, high, kept in zip(edges.tolist(), edges[1:].tolist(), whole.tolist())]
-    return pa.RecordBatch.from_arrays(
-        [ids, *map(pa.array, columns), pa.array(groups, pa.string())], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-    )
+    The counts are sent to all tasks. Of two tokens that end together, one's bytes end
+    the other's. A token has no more endings than bytes, so such pairs are at most
+    about as many as bytes in both vocabularies, whatever the corpus.
+    """
+    counted = link_counts(aligned).toArrow()
+    ids_a, ids_b, counts = (counted.column(name).to_numpy() for name in ("a", "b", "links"))
+    keys = ids_a << 32 | ids_b
+    order = np.argsort(keys)
+    best = np.zeros(int(ids_b.max(initial=0)) + 1, np.int64)
+    np.maximum.at(best, ids_b, counts)
+    shared = aligned.sparkSession.sparkContext.broadcast((keys[order], counts[order], (counts == best[ids_b])[order].astype(np.int64)))
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, is_best = shared.value
+        for batch in _small(batches, _ROWS_AT_ONCE):
+            links, sizes = linked_ids(batch.column("links"))
+            at, edges = np.searchsorted(keys, links), np.append(0, np.cumsum(sizes))
+            sums = [pa.array(np.diff(np.append(0, np.cumsum(values[at]))[edges])) for values in (is_best, counts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *sums], [*batch.schema.names, "n_best", "count_sum"])
 
-def _group_names(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, n_groups: int) -> list[str]:
-    """Each group as the ids of both sides."""
-    names_a, names_b = [str(number) for number in a.tolist()], [str(number) for number in b.tolist()]
-    edges = [np.searchsorted(group, np.arange(n_groups + 1)).tolist() for group in (group_a, group_b)]
-    return [f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}" for i, j, k, m in zip(edges[0], edges[0][1:], edges[1], edges[1][1:])]
+    columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in aligned.schema)
+    return aligned.mapInArrow(add_up, f"{columns}, n_best bigint, count_sum bigint")
 
 
-def _content(ids: list[int], tokens: list[bytes]) -> bytes:
-    return b"".join([tokens[number] for number in ids])
+def _content(ids: Iterable[int], tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids))
 
 
 def _byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
@@ -253,8 +248,8 @@ def _piece_tokens(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(piece[3:5], 16)]) if model.is_byte(number) else piece.replace(_BLANK, " ").encode() for number, piece in enumerate(pieces)]
 
 
-def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of few rows, so that only their units are held at once."""
+def _small(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows, which bounds what is held at once."""
     for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            yield batch.slice(start, _ROWS_AT_ONCE)
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

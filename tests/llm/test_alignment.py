@@ -45,12 +45,12 @@ def test_alignment_matches_whole_texts(spark, texts, pair):
     linked = [[(i, j) for _, end, i in a for _, other, j in b if end == other] if len(a) < 2000 else [(i, {end: j for _, end, j in b}[end]) for _, end, i in a if end in {end for _, end, _ in b}] for a, b in sides]
     counts = Counter(link for links in linked for link in links)
     best = {b: max(count for (_, other), count in counts.items() if other == b) for _, b in counts}
-    found = {row["doc_id"]: row for row in alignment.align_texts(docs, pair).collect()}
+    found = {row["doc_id"]: row for row in alignment.usual_links(alignment.align_texts(docs, pair)).drop("links").collect()}
     assert len(found) == len(rows)
     for doc, ((a, b), links) in enumerate(zip(sides, linked, strict=True)):
         cuts = sorted({end for _, end, _ in a} & {end for _, end, _ in b})
         groups = ["|".join(",".join(str(number) for _, end, number in side if low < end <= high) for side in (a, b)) for low, high in zip([0, *cuts], cuts)]
-        wanted = (len(a), len(b), len(cuts), len(links), sum(counts[link] == best[link[1]] for link in links), sum(counts[link] for link in links), ";".join(groups))
+        wanted = (len(a), len(b), len(cuts), len(links), ";".join(groups), sum(counts[link] == best[link[1]] for link in links), sum(counts[link] for link in links))
         assert tuple(found[doc])[1:] == wanted, rows[doc]
     assert found[len(texts)]["n_a"] == 0 < found[len(texts) + 1]["n_a"]
 
@@ -67,13 +67,14 @@ def test_links_of_each_relation(spark, pair, relation):
             for other, last, j in b:
                 meets = {"overlap": begin < last and other < end, "end": end == last, "group": np.searchsorted(cuts, end) == np.searchsorted(cuts, last)}
                 wanted[i, j] += bool(meets[relation])
-    docs = spark.createDataFrame([(text,) for text in rows], "text string")
-    assert {(row["a"], row["b"]): row["links"] for row in alignment.link_counts(docs, pair, relation).collect()} == +wanted
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    assert {(row["a"], row["b"]): row["links"] for row in alignment.link_counts(alignment.align_texts(docs, pair, relation)).collect()} == +wanted
 
 
 def test_units_may_start_anew(spark, docs, pair, monkeypatch):
     whole = sorted(map(tuple, alignment.align_texts(docs, pair).collect()))
     monkeypatch.setattr(alignment, "MAX_UNITS", 5)
+    monkeypatch.setattr(alignment, "TEXTS_AT_ONCE", 2)
     monkeypatch.setattr(alignment, "_ROWS_AT_ONCE", 2)
     assert sorted(map(tuple, alignment.align_texts(docs, pair).collect())) == whole
 
@@ -89,6 +90,6 @@ def test_product_counts_shared_columns():
 
 
 def test_odd_tables(no_docs, unnamed_docs, pair):
-    assert alignment.align_texts(no_docs, pair).collect() == []
+    assert alignment.usual_links(alignment.align_texts(no_docs, pair)).collect() == []
     found = alignment.align_texts(unnamed_docs, pair).collect()
     assert sorted((row["doc_id"] or 0, row["n_a"] > 0) for row in found) == [(0, False), (0, True), (7, True), (7, True), (7, True)]
