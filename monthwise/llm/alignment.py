@@ -37,6 +37,8 @@ MAX_UNITS = 200_000
 #: Rows of a batch whose units, or whose links, are held at once.
 TEXTS_AT_ONCE = 1000
 _ROWS_AT_ONCE = 4000
+#: The libraries' results for one unit take far more memory than its ids.
+_UNITS_AT_ONCE = 10_000
 SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _UNIT = re.compile(r"(?<=\S)(?=[ \n])")
 _BLANK = "▁"
@@ -92,8 +94,9 @@ class Aligner:
             self.units = Units()
         cut = [_UNIT.split(f" {text}") if text else [] for text in texts]
         flat = list(chain.from_iterable(cut))
-        if new := list(set(flat) - self.units.number.keys()):
-            self._add(new)
+        new = list(set(flat) - self.units.number.keys())
+        for start in range(0, len(new), _UNITS_AT_ONCE):
+            self._add(new[start : start + _UNITS_AT_ONCE])
         numbers = np.fromiter(map(self.units.number.__getitem__, flat), np.int64, len(flat))
         edges = np.append(0, np.cumsum([len(units) for units in cut])).astype(np.int64)
         sizes, groups = self.units.sizes[numbers], self.units.groups
@@ -155,7 +158,7 @@ class Aligner:
 
 
 def align_texts(docs: DataFrame, pair: TokenizerPair, relation: str = "end", id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document with its alignment, written once to shared storage.
+    """One row per document with its alignment.
 
     ``n_a``, ``n_b``: tokens. ``n_groups``, and ``groups`` as text: the ids of both
     sides, as in ``1,2|3;4|5,6``. ``n_links``, and ``links``: the ids that are linked
@@ -175,9 +178,7 @@ def align_texts(docs: DataFrame, pair: TokenizerPair, relation: str = "end", id_
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *SIZES, "links", "groups"])
 
     sizes = ", ".join(f"{name} bigint" for name in SIZES)
-    folder = run_folder(docs.sparkSession, "aligned")
-    rows.mapInArrow(align, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {sizes}, links binary, groups string").write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    return rows.mapInArrow(align, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {sizes}, links binary, groups string")
 
 
 def linked_ids(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -203,12 +204,16 @@ def usual_links(aligned: DataFrame) -> DataFrame:
 
     ``count_sum`` is the sum over links of how often the corpus links the same two ids,
     ``n_best`` the number of links whose ids are linked as often as any with that id of
-    the piece model.
+    the piece model. ``aligned`` is written once to shared storage, so that no text is
+    encoded twice; leave out columns that aren't needed.
 
     The counts are sent to all tasks. Of two tokens that end together, one's bytes end
     the other's. A token has no more endings than bytes, so such pairs are at most
     about as many as bytes in both vocabularies, whatever the corpus.
     """
+    folder = run_folder(aligned.sparkSession, "aligned")
+    aligned.write.parquet(folder)
+    aligned = aligned.sparkSession.read.parquet(folder)
     counted = link_counts(aligned).toArrow()
     ids_a, ids_b, counts = (counted.column(name).to_numpy() for name in ("a", "b", "links"))
     keys = ids_a << 32 | ids_b

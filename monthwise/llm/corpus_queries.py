@@ -108,8 +108,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how the tokens of two tokenizers line up, and how usual its linked tokens are in the corpus."""
     pair = alignment.TokenizerPair.read(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    found = alignment.usual_links(alignment.align_texts(read(spark, folder, "documents"), pair))
-    return found.select("doc_id", *alignment.SIZES, "n_best", "count_sum", digest.alias("groups_sha256"))
+    aligned = alignment.align_texts(read(spark, folder, "documents"), pair).withColumn("groups_sha256", digest).drop("groups")
+    return alignment.usual_links(aligned).select("doc_id", *alignment.SIZES, "n_best", "count_sum", "groups_sha256")
 
 
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
