@@ -17,7 +17,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +32,13 @@ from monthwise.sources.storage import run_folder
 
 #: Signs that link tokens: any shared byte, the same last byte, or the same group.
 RELATIONS = ("overlap", "end", "group")
-#: So many different units are remembered in a task; then it starts anew.
+#: So many different units are remembered from one batch of texts to the next.
 MAX_UNITS = 200_000
 #: Rows of a batch whose units, or whose links, are held at once.
-TEXTS_AT_ONCE = 1000
-_ROWS_AT_ONCE = 4000
+TEXTS_AT_ONCE = 500
+_ROWS_AT_ONCE = 500
 #: The libraries' results for one unit take far more memory than its ids.
-_UNITS_AT_ONCE = 10_000
+_UNITS_AT_ONCE = 5_000
 SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _UNIT = re.compile(r"(?<=\S)(?=[ \n])")
 _BLANK = "▁"
@@ -90,8 +90,7 @@ class Aligner:
 
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
         """For each text its sizes (``n_a, n_b, n_groups, n_links``) and groups; the links of all texts, and where each text's begin."""
-        if len(self.units.number) >= MAX_UNITS:
-            self.units = Units()
+        self._forget()
         cut = [_UNIT.split(f" {text}") if text else [] for text in texts]
         flat = list(chain.from_iterable(cut))
         new = list(set(flat) - self.units.number.keys())
@@ -109,6 +108,15 @@ class Aligner:
         named = [";".join([groups[at] for at in places[low:high]]) if kept else "" for low, high, kept in zip(edges.tolist(), edges[1:].tolist(), whole.tolist())]
         return sums, links, np.append(0, np.cumsum(sums[:, 3])), named
 
+    def _forget(self) -> None:
+        """Keep the units seen first, among which are the frequent ones."""
+        units = self.units
+        for unit in list(islice(reversed(units.number), max(len(units.number) - MAX_UNITS, 0))):
+            del units.number[unit]
+        del units.groups[MAX_UNITS:]
+        units.sizes = units.sizes[:MAX_UNITS]
+        units.links = units.links[: units.sizes[:, 3].sum()]
+
     def _add(self, new: list[str]) -> None:
         """Encode and align units not seen before; one whose bytes change gets no tokens, and -1 as its size."""
         ids_a = [found.ids for found in self.first.encode_batch_fast(new, add_special_tokens=False)]

@@ -71,7 +71,7 @@ def test_links_of_each_relation(spark, pair, relation):
     assert {(row["a"], row["b"]): row["links"] for row in alignment.link_counts(alignment.align_texts(docs, pair, relation)).collect()} == +wanted
 
 
-def test_units_may_start_anew(spark, docs, pair, monkeypatch):
+def test_units_may_be_forgotten(spark, docs, pair, monkeypatch):
     whole = sorted(map(tuple, alignment.align_texts(docs, pair).collect()))
     monkeypatch.setattr(alignment, "MAX_UNITS", 5)
     monkeypatch.setattr(alignment, "TEXTS_AT_ONCE", 2)
