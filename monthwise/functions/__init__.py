@@ -13,10 +13,11 @@ from monthwise.functions.numbers import (
     coerce_numeric,
     fits_storage_decimal,
     null_non_finite,
+    rounded_mean,
     strip_blank,
     to_storage_decimal,
 )
-from monthwise.functions.periods import MONTH_ABBREVIATIONS, clean_period_text, period_to_date
+from monthwise.functions.periods import MONTH_ABBREVIATIONS, clean_period_text, long_date, period_to_date
 
 __all__ = [
     "MONTH_ABBREVIATIONS",
@@ -27,8 +28,10 @@ __all__ = [
     "coerce_date",
     "coerce_numeric",
     "fits_storage_decimal",
+    "long_date",
     "null_non_finite",
     "period_to_date",
+    "rounded_mean",
     "snapshot_key",
     "snapshot_stamp",
     "snapshot_ts",

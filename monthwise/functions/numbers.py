@@ -44,9 +44,17 @@ def to_storage_decimal(value: Column) -> Column:
     4.000001. A magnitude of 10^12 or more raises an error; nothing is clipped.
     """
     too_large = F.raise_error(F.concat(F.lit("a measure overflows DECIMAL(18,6): "), value.cast("string")))
-    return F.when(fits_storage_decimal(value), value.try_cast(STORAGE_DECIMAL)).otherwise(too_large.cast(STORAGE_DECIMAL))
+    return F.coalesce(value.try_cast(STORAGE_DECIMAL), F.when(value.isNotNull(), too_large.cast(STORAGE_DECIMAL)))
 
 
 def fits_storage_decimal(value: Column) -> Column:
     """True unless a non-null value would overflow :data:`STORAGE_DECIMAL`."""
     return value.isNull() | value.try_cast(STORAGE_DECIMAL).isNotNull()
+
+
+def rounded_mean(total: Column, count: Column, kind: DecimalType) -> Column:
+    """The mean of decimals from their exact sum, rounded once to ``kind``, half away from zero; null for no values."""
+    unit = 10**kind.scale
+    steps = F.abs(total * unit).cast("decimal(38,0)")
+    rounded = F.call_function("div", 2 * steps + count, F.nullif(2 * count, F.lit(0))).cast("decimal(20,0)")
+    return (F.signum(total).cast("int") * rounded / unit).cast(kind)

@@ -44,3 +44,15 @@ def period_to_date(period: Column) -> Column:
         clean.rlike(_MONTHLY_LABEL) & month.isNotNull() & (year != "0000"),
         F.make_date(year.cast("int"), month, F.lit(1)),
     )
+
+
+# English month names, January to December.
+MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December")
+
+
+def long_date(text: Column) -> Column:
+    """The date of a text such as ``5 February 2025``, the month in any letter case; anything else gives null."""
+    parts = F.split(text, " ")
+    month = F.array_position(F.array(*[F.lit(name.upper()) for name in MONTH_NAMES]), F.upper(F.get(parts, F.lit(1))))
+    day = F.concat_ws("-", F.get(parts, F.lit(2)), month, F.get(parts, F.lit(0)))
+    return F.when(text.rlike(r"^[0-9]{1,2} [A-Za-z]+ [0-9]{4}\z") & (month > 0), F.try_to_date(day, "yyyy-M-d"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from monthwise.functions import clean_period_text, coerce_numeric, period_to_date
 from monthwise.operators import cleaning, deliveries, sequence, vintages
 from monthwise.sources import landing
-from monthwise.sources.storage import ensure_checkpoint_dir
+from monthwise.sources.storage import ensure_checkpoint_dir, run_folder
 from monthwise.sources.tables import Tables
 
 LONG_COLUMNS = ("date", "series_id", "series_key", "series_name", "value", "unit", "source", "yoy_change", "rolling_3m")
@@ -103,17 +103,17 @@ def scan_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def skip_preamble(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of every snapshot from its first period-like record on."""
-    area = Landing(spark, folder)
-    return area.data_records(landing.snapshots(area.catalog)).select("file_id", "record_no", "period", "value")
+    """Records of every snapshot from its first period-like record on; snapshots without one are listed apart."""
+    return records_after_preamble(spark, folder, run_folder(spark, "rejected-files"))
 
 
-def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshots refused by the preamble search, with the reason."""
-    snaps = landing.snapshots(Landing(spark, folder).catalog)
-    return snaps.where(F.col("data_start").isNull()).select(
-        "file_id", "file_name", "series_key", F.lit(landing.NO_DATA_START).alias("reason")
-    )
+def records_after_preamble(spark: SparkSession, folder: str, rejected: str) -> DataFrame:
+    """As :func:`skip_preamble`, with the snapshots without such a record, and the reason, in a table at ``rejected``."""
+    area = Landing(spark, folder)
+    snaps = landing.snapshots(area.catalog)
+    refused = snaps.where(F.col("data_start").isNull()).select("file_id", "file_name", "series_key", F.lit(landing.NO_DATA_START).alias("reason"))
+    refused.write.mode("overwrite").parquet(rejected)
+    return area.data_records(snaps).select("file_id", "record_no", "period", "value")
 
 
 def check_raw_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,9 +181,8 @@ def rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
     return featured.select("series_key", "file_id", "record_no", "date", "value", "rolling_3m")
 
 
-def long_rows(spark: SparkSession, folder: str) -> DataFrame:
+def long_rows(area: Landing) -> DataFrame:
     """The long dataset with ``record_no`` kept for ordering; refuses bad input."""
-    area = Landing(spark, folder)
     chosen = area.chosen_checked()
     featured = _featured(area, chosen, "series_key")
     return cleaning.attach_metadata(featured, area.registry).select(*LONG_COLUMNS, "record_no")
@@ -195,7 +194,7 @@ def snapshots_to_long(spark: SparkSession, folder: str) -> DataFrame:
     Rows come in series, date and record order, the order the dataset is
     written in.
     """
-    return long_rows(spark, folder).orderBy("series_key", "date", "record_no").select(*LONG_COLUMNS)
+    return long_rows(Landing(spark, folder)).orderBy("series_key", "date", "record_no").select(*LONG_COLUMNS)
 
 
 def standardise(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,21 +210,21 @@ def series_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return vintages.coverage(area.numeric(area.chosen))
 
 
-def _standardised_with_files(spark: SparkSession, folder: str) -> DataFrame:
+def _vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows of every usable snapshot, with the columns that order its files."""
     area = Landing(spark, folder)
-    rows = standardise(spark, folder)
     files = area.catalog.select("file_id", "path", "modified_at")
-    return rows.join(files, "file_id", "inner")
+    return area.numeric(area.usable_snapshots()).join(files, "file_id", "inner")
 
 
 def vintage_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How each month's value moved across the snapshots that published it."""
-    return vintages.revisions(_standardised_with_files(spark, folder))
+    return vintages.revisions(_vintages(spark, folder))
 
 
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Months added, dropped and revised between each series' last two snapshots."""
-    return vintages.changes(_standardised_with_files(spark, folder))
+    return vintages.changes(_vintages(spark, folder))
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,7 +236,10 @@ def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     """Data records of chosen snapshots that cleaning drops, with the reason."""
-    area = Landing(spark, folder)
+    return bad_records(Landing(spark, folder))
+
+
+def bad_records(area: Landing) -> DataFrame:
     dropped = cleaning.drop_reason(area.data_records(area.chosen)).where(F.col("reason").isNotNull())
     return dropped.select("series_key", "file_id", "record_no", "period", "value", "reason")
 

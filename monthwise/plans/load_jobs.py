@@ -24,13 +24,24 @@ ROW_COUNTS = StructType([StructField("output_name", StringType(), False), Struct
 VIEW_COUNTS = StructType([StructField("view_name", StringType(), False), StructField("row_count", LongType(), False)])
 
 
-def write_long_dataset(spark: SparkSession, folder: str, path: str) -> None:
+def write_long_dataset(spark: SparkSession, folder: str, path: str) -> DataFrame:
     """Transform the landing area in ``folder`` and write the long dataset to ``path``.
 
-    Records that cleaning drops go to ``<path>-quarantine``, with the reason.
+    Records that cleaning drops go to ``<path>-quarantine``, with the reason, and the
+    number of rows written to ``<path>-counts``. Returns the rows, which are computed once.
     """
-    long_csv.write_long_csv(landing_reports.long_rows(spark, folder), path)
-    landing_reports.quarantine_bad_records(spark, folder).write.mode("overwrite").parquet(f"{path}-quarantine")
+    area = landing_reports.Landing(spark, folder)
+    rows = landing_reports.long_rows(area).checkpoint()
+    long_csv.write_long_csv(rows, path)
+    landing_reports.bad_records(area).write.mode("overwrite").parquet(f"{path}-quarantine")
+    spark.createDataFrame([("long_dataset", rows.count())], ROW_COUNTS).write.mode("overwrite").parquet(f"{path}-counts")
+    return rows
+
+
+def snapshots_to_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the long dataset and return its rows, in the order they were written in."""
+    rows = write_long_dataset(spark, folder, run_folder(spark, "long-dataset"))
+    return rows.orderBy(*long_csv.LINE_ORDER).select(*landing_reports.LONG_COLUMNS)
 
 
 def read_long_dataset(spark: SparkSession, path: str) -> DataFrame:
@@ -70,10 +81,9 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows written by the transform (the long dataset) and by the load, per output."""
     path = run_folder(spark, "long-dataset")
     write_long_dataset(spark, folder, path)
-    long_rows = read_long_csv(spark, path).count()
     outcome = load_long_extract(spark, folder, run_folder(spark, "star"))
-    rows = [("long_dataset", long_rows)] + [(name, outcome.rows_written(name)) for name in star_store.LOAD_ORDER]
-    return spark.createDataFrame(rows, ROW_COUNTS)
+    loaded = spark.createDataFrame([(name, outcome.rows_written(name)) for name in star_store.LOAD_ORDER], ROW_COUNTS)
+    return spark.read.schema(ROW_COUNTS).parquet(f"{path}-counts").unionByName(loaded)
 
 
 def loaded_star(spark: SparkSession, outcome: star_store.LoadOutcome, target: str) -> star.Star:
@@ -137,7 +147,7 @@ def union_series(spark: SparkSession, folder: str) -> DataFrame:
     Every row of both stays, also repeats and lines without a key or a date.
     """
     earlier = long_reports.long_lines(spark, folder).select(*long_csv.typed_fields())
-    return landing_reports.long_rows(spark, folder).drop("record_no").unionByName(earlier)
+    return landing_reports.long_rows(landing_reports.Landing(spark, folder)).drop("record_no").unionByName(earlier)
 
 
 def layout_fact(spark: SparkSession, folder: str) -> DataFrame:

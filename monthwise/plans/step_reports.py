@@ -18,7 +18,7 @@ FACT_LINE_COLUMNS = ("part_file", "line_no", "series_key", "date_id", *star.MEAS
 
 def project_long(spark: SparkSession, folder: str) -> DataFrame:
     """The long rows in the nine columns of the long dataset, in their fixed order."""
-    return landing_reports.long_rows(spark, folder).select(*landing_reports.LONG_COLUMNS)
+    return landing_reports.long_rows(landing_reports.Landing(spark, folder)).select(*landing_reports.LONG_COLUMNS)
 
 
 def sort_by_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -190,3 +190,13 @@ def create_star_tables(spark: SparkSession, target: str) -> list[str]:
             spark.createDataFrame([], STAR_SCHEMAS[name]).write.parquet(table_path(target, name))
             created.append(name)
     return created
+
+
+def describe_tables(spark: SparkSession, target: str) -> DataFrame:
+    """The columns of each table under ``target`` as stored, with the table's number of rows."""
+    rows = []
+    for name in LOAD_ORDER:
+        table = spark.read.parquet(table_path(target, name))
+        count = table.count()
+        rows += [(name, place, field.name, field.dataType.simpleString(), count) for place, field in enumerate(table.schema, 1)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, row_count bigint")

@@ -17,6 +17,9 @@ then the new choice is written as the batch's version. The dataset is the
 rows whose file is chosen in the newest finished version, so readers see
 either the old or the new rows of a series, never a mix, and a batch
 replayed after a restart rewrites the same partitions and the same version.
+
+A chosen snapshot that cannot be transformed gets no rows. It fails a reader only as
+long as no later snapshot replaces it, so the result doesn't depend on the batches.
 """
 
 from __future__ import annotations
@@ -98,9 +101,9 @@ def update(spark: SparkSession, batch: DataFrame, batch_id: int, file_records: D
     changed = chosen.join(before, "series_key", "left").where(
         F.col("previous_file").isNull() | (F.col("previous_file") != F.col("file_id"))
     )
-    landing.require_valid(changed)
-    if not changed.isEmpty():
-        rows = long_rows_of(changed, records, series_catalog)
+    usable = changed.where(F.col("data_start").isNotNull() & ~F.col("too_wide"))
+    if not usable.isEmpty():
+        rows = long_rows_of(usable, records, series_catalog)
         (
             rows.repartition("file_id")
             .write.mode("overwrite")
@@ -134,9 +137,10 @@ def read_long(spark: SparkSession, root: str) -> DataFrame:
     per series, and the semi-join on the partition column lets dynamic
     partition pruning skip every superseded snapshot.
     """
-    chosen = versions.read_latest(spark, chosen_root(root), CHOSEN).select("file_id")
-    if not versions.finished_versions(spark, chosen_root(root)):
+    chosen = versions.read_latest(spark, chosen_root(root), CHOSEN)
+    if chosen.isEmpty():
         return spark.createDataFrame([], ROWS).select(*LONG_COLUMNS)
+    landing.require_valid(chosen)
     rows = spark.read.schema(ROWS).parquet(rows_root(root))
-    kept = rows.join(chosen, "file_id", "left_semi")
+    kept = rows.join(chosen.select("file_id"), "file_id", "left_semi")
     return kept.orderBy("series_key", "date", "record_no").select(*LONG_COLUMNS)

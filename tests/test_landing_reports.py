@@ -41,3 +41,11 @@ def test_landing_report_matches_sql(spark, medium_folder, name, report, sql, ord
 @pytest.mark.parametrize("name,report,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_landing_report_matches_sql_on_odd_rows(spark, odd_folder, name, report, sql, ordered):
     assert_same(report(spark, odd_folder), odd_folder, sql, ordered=ordered)
+
+
+def test_snapshots_without_data_are_listed(spark, medium_folder, scratch_dir):
+    kept = landing_reports.records_after_preamble(spark, medium_folder, f"{scratch_dir}/rejected")
+    rejected = spark.read.parquet(f"{scratch_dir}/rejected")
+    snapshots = landing_reports.snapshot_identity(spark, medium_folder).where("is_snapshot")
+    assert {row["reason"] for row in rejected.collect()} == {"no data row in first 200 records"}
+    assert sorted(row[0] for row in snapshots.join(kept, "file_id", "left_anti").select("file_id").collect()) == sorted(row["file_id"] for row in rejected.collect())

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from monthwise.errors import StarNotLoadedError
 from monthwise.operators import star
 from monthwise.plans import landing_reports, load_jobs, load_jobs_sql, long_reports
+from monthwise.plans.landing_reports_sql import SNAPSHOTS_TO_LONG_SQL
 from monthwise.sinks import fact_layout, long_csv, star_store
 from monthwise.sources.long_csv import read_long_csv
 from monthwise.sources.storage import run_folder
 from tests.oracle import assert_same, normalise
 
 CASES = [
+    ("snapshots_to_long", SNAPSHOTS_TO_LONG_SQL, True),
     ("write_long_csv", load_jobs_sql.WRITE_LONG_CSV_SQL, True),
     ("long_to_star", load_jobs_sql.LONG_TO_STAR_SQL, True),
     ("load_row_counts", load_jobs_sql.LOAD_ROW_COUNTS_SQL, True),
@@ -49,6 +51,15 @@ def test_long_csv_has_header_and_replaces(spark, small_folder):
     assert again.count() == landing_reports.snapshots_to_long(spark, small_folder).count()
 
 
+def test_long_dataset_comes_with_its_count_and_quarantine(spark, small_folder):
+    path = run_folder(spark, "long-dataset")
+    rows = load_jobs.write_long_dataset(spark, small_folder, path)
+    assert [tuple(row) for row in spark.read.parquet(f"{path}-counts").collect()] == [("long_dataset", rows.count())]
+    assert read_long_csv(spark, path).count() == rows.count()
+    set_aside = spark.read.parquet(f"{path}-quarantine")
+    assert sorted(map(str, set_aside.collect())) == sorted(map(str, landing_reports.quarantine_bad_records(spark, small_folder).collect()))
+
+
 def test_long_csv_round_trips_odd_rows(spark):
     inf = float("inf")
     day = datetime.date

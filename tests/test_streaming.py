@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
+from monthwise.errors import SeriesInputError
 from monthwise.sinks import archive
 from monthwise.sources.storage import run_folder
 from monthwise.streaming import fetch_status, long_stream, versions
@@ -67,6 +71,21 @@ def test_replayed_batch_changes_nothing(spark):
     assert versions.finished_versions(spark, long_stream.chosen_root(root)) == [0, 1]
 
 
+def test_an_unusable_snapshot_matters_only_while_it_is_chosen(spark):
+    files, records = _landing(spark)
+    registry = _registry(spark)
+    root = run_folder(spark, "long-stream")
+    # Made-up damage: the older snapshot has a third column.
+    damaged = records.withColumn("cell_3", F.when(F.col("file_id") == 1, "x").otherwise(F.col("cell_3")))
+    long_stream.update(spark, files.where("file_id = 1"), 0, damaged, registry, root)
+    with pytest.raises(SeriesInputError, match="cpi"):
+        long_stream.read_long(spark, root)
+    long_stream.update(spark, files.where("file_id = 2"), 1, damaged, registry, root)
+    whole = run_folder(spark, "long-stream")
+    long_stream.update(spark, files, 0, damaged, registry, whole)
+    assert _values(spark, root) == _values(spark, whole) and len(_values(spark, root)) == 4
+
+
 def test_archive_ingest_of_a_replayed_batch_adds_nothing(spark):
     files, records = _landing(spark)
     root = run_folder(spark, "archive")
