@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from monthwise.llm import alignment, byte_pairs, decontamination, line_dedup, lm_scoring, mixing, passage_dedup, periodic_runs, pseudonyms, repetition, secret_scan, sharding, simhash
 
 N_SHARDS = 40
-PSEUDONYM_KEY = "corpus-pseudonyms-1"
+#: The session setting that holds the secret key of pseudonyms. Without it texts get a key that anyone can read here.
+PSEUDONYM_SETTING = "spark.monthwise.pseudonyms.key"
+PUBLIC_TEST_KEY = "public-key-for-tests-only"
 #: English weighs three times as much as any other language, and prose sources twice as much as reference ones.
 MIXTURE = mixing.Mixture({("prose",): 2.0, ("reference",): 1.0, ("prose", "en"): 3.0, ("reference", "en"): 3.0}, budget_share=1.0, max_epochs=4, seed=17)
 
@@ -84,7 +86,7 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudonymous_texts(spark: SparkSession, folder: str) -> DataFrame:
     """All texts with personal numbers, dates and addresses replaced by pseudonyms."""
-    return pseudonyms.pseudonymise(read(spark, folder, "documents"), PSEUDONYM_KEY)
+    return pseudonyms.pseudonymise(read(spark, folder, "documents"), spark.conf.get(PSEUDONYM_SETTING, PUBLIC_TEST_KEY))
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
