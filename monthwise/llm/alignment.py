@@ -33,7 +33,7 @@ from monthwise.sources.storage import run_folder
 #: Signs that link tokens: any shared byte, the same last byte, or the same group.
 RELATIONS = ("overlap", "end", "group")
 #: So many different units are remembered from one batch of texts to the next.
-MAX_UNITS = 200_000
+MAX_UNITS = 50_000
 #: Rows of a batch whose units, or whose links, are held at once.
 TEXTS_AT_ONCE = 500
 _ROWS_AT_ONCE = 500
