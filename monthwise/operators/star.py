@@ -111,6 +111,18 @@ def dedupe_fact(kept: DataFrame, strict: bool = True) -> DataFrame:
     return storage_measures(first.select("series_key", "date_id", *MEASURES), strict)
 
 
+def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Series and dates whose fact row is not the same in both facts, with ``old_value`` and ``new_value``.
+
+    ``change`` is 'added', 'removed' or 'revised', or null if the values are equal and
+    only a derived measure differs. Two nulls are equal.
+    """
+    sides = [fact.select("series_key", "date_id", F.struct(*MEASURES).alias(side)) for fact, side in ((old, "old"), (new, "new"))]
+    differing = sides[0].join(sides[1], ["series_key", "date_id"], "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~F.col("old.value").eqNullSafe(F.col("new.value")), "revised")
+    return differing.select("series_key", "date_id", change.alias("change"), F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value"))
+
+
 def fact_conflicts(kept: DataFrame) -> DataFrame:
     """Series and dates given by two or more lines, and the line the load keeps.
 

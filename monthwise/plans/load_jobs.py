@@ -16,7 +16,7 @@ from monthwise.errors import StarNotLoadedError
 from monthwise.functions.numbers import coerce_numeric, fits_storage_decimal, null_non_finite
 from monthwise.operators import analysis, star
 from monthwise.plans import landing_reports, long_reports
-from monthwise.sinks import fact_layout, jdbc, long_csv, star_store, views
+from monthwise.sinks import fact_layout, jdbc, long_csv, star_refresh, star_store, views
 from monthwise.sources.long_csv import read_long_csv
 from monthwise.sources.storage import run_folder
 
@@ -141,6 +141,24 @@ def landing_to_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.order_biggest_gaps(spark.table("vw_biggest_gaps"))
 
 
+def refresh_from_landing(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Bring the star under ``target`` up to date with the newest snapshots; returns the log of changed values.
+
+    Year-on-year changes too large to store are null, as in :func:`landing_to_gaps`.
+    """
+    path = run_folder(spark, "long-dataset")
+    write_long_dataset(spark, folder, path)
+    storable = storable_growth(read_long_csv(spark, path), f"{path}-too-large")
+    return star_refresh.refresh_star(spark, star.keep_keyed_rows(storable), target)
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered long dataset, then refresh it from the landed files; every value added, revised or removed."""
+    target = run_folder(spark, "star")
+    loaded_star(spark, star_store.load_star(spark, long_reports.kept_lines(spark, folder), target, by_year=True), target)
+    return refresh_from_landing(spark, folder, target)
+
+
 def union_series(spark: SparkSession, folder: str) -> DataFrame:
     """The newly transformed long dataset and the delivered ``long_extract``, stacked by column name.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.operators import analysis, pair_trends, published_facts, refreshes, seasonality
+from monthwise.operators import similar_series as similarity
 from monthwise.plans.landing_reports import Landing
 from monthwise.plans.long_reports import pairs_of, star_of
 from monthwise.sources import landing
@@ -62,3 +63,8 @@ def release_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """When each release came, when the next was promised, and how late it was."""
     area = Landing(spark, folder)
     return published_facts.release_calendar(landing.registered_snapshots(area.catalog, area.registry), area.tables.file_records)
+
+
+def similar_series(spark: SparkSession, folder: str) -> DataFrame:
+    """For each series the ten others that move most like it, as candidates for further comparisons."""
+    return similarity.similar_series(star_of(spark, folder).fact_series_values)

@@ -143,3 +143,21 @@ followed AS (SELECT *, lead(release_date) OVER (PARTITION BY series_key ORDER BY
 SELECT series_key, release_date, file_id, promised_next, next_release, (next_release - promised_next)::INTEGER AS days_late,
        next_release IS NULL AND coalesce(promised_next < (SELECT max(release_date) FROM releases), false) AS overdue
 FROM followed"""
+
+SIMILAR_SERIES_SQL = f"""WITH {_STAR},
+months AS (SELECT series_key, date_id, value FROM fact WHERE day(date_id) = 1 AND value IS NOT NULL),
+moves AS MATERIALIZED (
+  SELECT m.series_key, m.date_id, (m.value - b.value)::DOUBLE AS move
+  FROM months m JOIN months b ON b.series_key = m.series_key AND b.date_id = m.date_id - INTERVAL 1 MONTH
+),
+compared AS (
+  SELECT a.series_key, b.series_key AS similar_key, count(*) AS months,
+         CASE WHEN min(a.move) < max(a.move) AND min(b.move) < max(b.move) THEN round(corr(a.move, b.move), 12) END AS correlation
+  FROM moves a JOIN moves b ON b.date_id = a.date_id AND b.series_key <> a.series_key
+  GROUP BY ALL HAVING count(*) >= 60
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY series_key ORDER BY correlation DESC, similar_key)::INT AS rank
+  FROM compared WHERE correlation IS NOT NULL
+)
+SELECT series_key, similar_key, rank, months, correlation FROM ranked WHERE rank <= 10"""

@@ -24,12 +24,32 @@ def with_year(fact: DataFrame) -> DataFrame:
     return fact.select(F.year("date_id").cast("int").alias("year"), *FACT_SERIES_VALUES.fieldNames())
 
 
-def write_fact_layout(fact: DataFrame, path: str) -> None:
-    """Replace the copy at ``path`` with ``fact``, partitioned by year and sorted."""
+def write_fact_layout(fact: DataFrame, path: str, overwrite: str = "static") -> None:
+    """Replace the copy at ``path`` with ``fact``, partitioned by year and sorted.
+
+    With ``overwrite="dynamic"``, years without rows in ``fact`` stay as they are.
+    """
     laid = with_year(fact).repartitionByRange("year", "series_key", "date_id").sortWithinPartitions(
         "year", "series_key", "date_id"
     )
-    laid.write.mode("overwrite").partitionBy("year").parquet(path)
+    laid.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("year").parquet(path)
+
+
+def is_laid_out(spark: SparkSession, path: str) -> bool:
+    """Whether the fact at ``path`` is partitioned by year."""
+    return "year" in spark.read.schema(FACT_SERIES_VALUES).parquet(path).columns
+
+
+def replace_years(fact: DataFrame, path: str, years: list[int]) -> None:
+    """Make these years of the copy at ``path`` equal to ``fact``; files of other years stay.
+
+    A year that ``fact`` no longer holds keeps its folder, without rows.
+    """
+    rows = fact.where(F.year("date_id").isin(years))
+    write_fact_layout(rows, path, overwrite="dynamic")
+    left = {row.year for row in rows.select(F.year("date_id").alias("year")).distinct().collect()}
+    for year in sorted(set(years) - left):
+        fact.sparkSession.createDataFrame([], FACT_SERIES_VALUES).write.mode("overwrite").parquet(f"{path}/year={year}")
 
 
 def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from monthwise.errors import StarNotLoadedError
 from monthwise.operators import quality, star
 from monthwise.schemas import STAR_SCHEMAS
+from monthwise.sinks.fact_layout import write_fact_layout
 from monthwise.sources.storage import ensure_checkpoint_dir
 
 # Dimensions go first, so a fact is never published before the rows it references.
@@ -128,18 +129,22 @@ def check_star(spark: SparkSession, kept: DataFrame) -> CheckedStar:
     return CheckedStar(staged, quality.violation_counts(spark, staged), overflow)
 
 
-def load_star(spark: SparkSession, kept: DataFrame, target: str) -> LoadOutcome:
+def load_star(spark: SparkSession, kept: DataFrame, target: str, by_year: bool = False) -> LoadOutcome:
     """Build, check and, when every check passes, write the star under ``target``.
 
     Each table replaces its folder's earlier contents, dimensions first.
-    A refused load writes nothing.
+    A refused load writes nothing. With ``by_year`` the fact is partitioned by year,
+    so that later refreshes can replace single years.
     """
     checked = check_star(spark, kept)
     if checked.clean:
         load_id = uuid.uuid4().hex
         write_load_record(spark, target, load_id, "loading", {})
         for name in LOAD_ORDER:
-            checked.staged.tables()[name].write.mode("overwrite").parquet(table_path(target, name))
+            if by_year and name == "fact_series_values":
+                write_fact_layout(checked.staged.fact_series_values, table_path(target, name))
+            else:
+                checked.staged.tables()[name].write.mode("overwrite").parquet(table_path(target, name))
         write_load_record(spark, target, load_id, "loaded", {n: checked.counts[n]["row_count"] for n in LOAD_ORDER})
     return LoadOutcome(checked.counts, checked.overflow, checked.clean)
 
@@ -163,7 +168,12 @@ def read_star(spark: SparkSession, target: str) -> star.Star:
     state = load_state(spark, target)
     if state != "loaded":
         raise StarNotLoadedError(target, state)
-    tables = [spark.read.schema(STAR_SCHEMAS[name]).parquet(table_path(target, name)) for name in LOAD_ORDER]
+    return stored_star(spark, target)
+
+
+def stored_star(spark: SparkSession, target: str) -> star.Star:
+    """What the three tables under ``target`` hold, whether or not their load finished."""
+    tables = [spark.read.schema(STAR_SCHEMAS[name]).parquet(table_path(target, name)).select(*STAR_SCHEMAS[name].names) for name in LOAD_ORDER]
     return star.Star(*tables)
 
 

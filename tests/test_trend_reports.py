@@ -7,16 +7,17 @@ import random
 from decimal import Decimal
 from functools import cache
 
+import numpy as np
 import pytest
 
 from monthwise.functions import long_date, rounded_mean
 from monthwise.functions.numbers import STORAGE_DECIMAL
-from monthwise.operators import pair_trends, refreshes, seasonality
+from monthwise.operators import pair_trends, refreshes, seasonality, similar_series
 from monthwise.plans import trend_reports, trend_reports_sql
 from pyspark.sql import functions as F
 from tests.oracle import assert_same
 
-CASES = ["refresh_history", "lead_lag", "real_terms_by_year", "seasonal_adjustment", "check_period_averages", "registry_update", "release_calendar"]
+CASES = ["refresh_history", "lead_lag", "real_terms_by_year", "seasonal_adjustment", "check_period_averages", "registry_update", "release_calendar", "similar_series"]
 FACT = "series_key string, date_id date, value decimal(18,6)"
 PAIRS = "base_key string, other_key string"
 
@@ -134,3 +135,27 @@ def test_long_dates(spark):
     texts = ["5 February 2025", "05 FEBRUARY 2025", "29 February 2025", "5 Feb 2025", "To be announced", "5 February 25", None]
     found = spark.createDataFrame([(text,) for text in texts], "text string").select(long_date(F.col("text"))).collect()
     assert [row[0] for row in found] == [datetime.date(2025, 2, 5)] * 2 + [None] * 5
+
+
+def test_similar_series_are_the_same_in_many_blocks(spark, medium_folder):
+    fact = trend_reports.star_of(spark, medium_folder).fact_series_values
+    whole, cut = (sorted(map(tuple, similar_series.similar_series(fact, block_series=size).collect())) for size in (1000, 5))
+    assert whole and cut == whole
+
+
+def test_correlations_of_gappy_and_nearly_constant_rows():
+    rng = np.random.default_rng(3)
+    rows = np.round(rng.normal(size=(9, 80)), 2)
+    rows[rng.random(rows.shape) < 0.2] = np.nan
+    rows[0] = 0
+    rows[1] = 5
+    rows[2] = 1e6 + rng.integers(0, 2, 80)
+    months, found = similar_series.correlations(rows, rows)
+    for a in range(len(rows)):
+        for b in range(len(rows)):
+            shared = ~np.isnan(rows[a]) & ~np.isnan(rows[b])
+            assert months[a, b] == shared.sum()
+            if min(np.ptp(rows[a][shared]), np.ptp(rows[b][shared])) == 0:
+                assert np.isnan(found[a, b])
+            else:
+                assert found[a, b] == pytest.approx(np.corrcoef(rows[a][shared], rows[b][shared])[0, 1], abs=1e-9)
