@@ -4,10 +4,12 @@ The score is "stupid backoff": an n-gram's count over its context's count, or, i
 the n-gram is not found, the score of the next shorter one times a constant. A
 document's own n-grams do not count for it, so a text is judged by all others.
 
-Documents are dealt into blocks of a few megabytes. A block sends its distinct
-n-grams, counted, to the parts of a count table that is partitioned by hash. Each
-part adds up the counts and answers every block with those that other blocks raise.
-The block joins the answers to its n-grams and sums the scores per document.
+Documents are dealt into blocks of a few megabytes. Most n-grams occur in one block
+only, where their counts are known already. So a block first sends short names, which
+tell which of its n-grams another block may hold too. Only those it sends in full,
+counted, to the parts of a count table that is partitioned by hash. Each part adds up
+the counts and answers every block with those that other blocks raise. The block joins
+the answers to its n-grams and sums the scores per document.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +27,12 @@ from monthwise.llm.texts import LOWER, UNSPACED, mixed, packed, range_names, tex
 ORDER = 3
 BACKOFF = 0.4
 DEALT_BYTES = 4 << 20
+#: Short names are dealt over so many values for each byte of text: more values confuse fewer n-grams, but take more room.
+SHORT_NAMES_A_BYTE = 4
 _SHIFT = np.uint64(0xD1342543DE82EF95)
-_COUNTS = "block int, part int, names binary, counts binary"
+_SHORT = "block int, part int, names binary"
+_HELD = "block int, part int, held binary"
+_COUNTS = "block int, part int, held binary, names binary, counts binary"
 _TOTALS = "block int, part int, places binary, counts binary"
 
 
@@ -55,15 +62,24 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
         docs[id_column].alias("doc_id"), docs[text_column].alias("text"),
     )
 
-    def count(table: pa.Table) -> pa.Table:
-        grams = _grams(table.column("text"), order)
-        part, edges, ends = _parts(grams.known, blocks)
-        block = table.column("block")[0].as_py()
-        return pa.table({
-            "block": pa.array([block] * len(edges), pa.int32()), "part": pa.array(part, pa.int32()),
-            "names": pa.array([packed(grams.known[a:b], ascending=True) for a, b in zip(edges, ends)], pa.binary()),
-            "counts": pa.array([_repeated(grams.counts[a:b]) for a, b in zip(edges, ends)], pa.binary()),
-        })
+    shift = np.uint64(max(64 - (blocks * DEALT_BYTES * SHORT_NAMES_A_BYTE).bit_length(), 0))
+
+    def shorten(texts: pa.Table) -> pa.Table:
+        known = _grams(texts.column("text"), order).known
+        part, edges, ends = _parts(known, blocks)
+        names = [_sent(known[a:b] >> shift, ascending=True) for a, b in zip(edges, ends)]
+        return pa.table({"block": pa.array([texts.column("block")[0].as_py()] * len(edges), pa.int32()), "part": part, "names": pa.array(names, pa.binary())})
+
+    def count(texts: pa.Table, found: pa.Table) -> pa.Table:
+        grams = _grams(texts.column("text"), order)
+        held = dict(zip(found.column("part").to_pylist(), found.column("held").to_pylist(), strict=True))
+        rows = []
+        for part, first in zip(*[column.tolist() for column in _parts(grams.known, blocks)[:2]], strict=True):
+            at = first + _places(held[part])
+            if len(at):
+                rows.append((texts.column("block")[0].as_py(), part, held[part], _sent(grams.known[at], ascending=True), _repeated(grams.counts[at])))
+        types = {"block": pa.int32(), "part": pa.int32(), "held": pa.binary(), "names": pa.binary(), "counts": pa.binary()}
+        return pa.table({name: pa.array([row[place] for row in rows], kind) for place, (name, kind) in enumerate(types.items())})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         if not texts.num_rows:
@@ -72,13 +88,14 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
         totals = grams.counts.copy()
         starts = dict(zip(*[column.tolist() for column in _parts(grams.known, blocks)[:2]], strict=True))
         for part, places, counts in zip(*[answers.column(name).to_pylist() for name in ("part", "places", "counts")], strict=True):
-            totals[starts[part] + unpacked(places, np.uint32, ascending=True).astype(np.int64)] = unpacked(counts, np.int64)
+            totals[starts[part] + _received(places, np.uint32, ascending=True).astype(np.int64)] = _received(counts, np.int64)
         sums = np.bincount(grams.text, _word_scores(grams, totals, backoff), len(grams.n_words))
         filled = grams.n_words > 0
         means = pa.array(sums / np.maximum(grams.n_words, 1), mask=~filled)
         return pa.table({"doc_id": texts.column("doc_id"), "n_words": pa.array(grams.n_words), "score": means})
 
-    counted = dealt.groupBy("block").applyInArrow(count, _COUNTS)
+    held = dealt.groupBy("block").applyInArrow(shorten, _SHORT).groupBy("part").applyInArrow(_held_elsewhere, _HELD)
+    counted = dealt.groupBy("block").cogroup(held.groupBy("block")).applyInArrow(count, _COUNTS)
     answers = counted.groupBy("part").applyInArrow(_add_up, _TOTALS)
     id_type = docs.schema[id_column].dataType.simpleString()
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, f"doc_id {id_type}, n_words bigint, score double")
@@ -94,15 +111,40 @@ def _parts(names: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.nd
 def _repeated(counts: np.ndarray) -> bytes:
     """Counts over 1 only, as places and counts: most n-grams occur once."""
     places = np.flatnonzero(counts > 1)
-    return packed(np.concatenate([places, counts[places]]).astype(np.uint32))
+    return _sent(np.concatenate([places, counts[places]]).astype(np.uint32))
+
+
+def _sent(values: np.ndarray, ascending: bool = False) -> bytes:
+    return zstandard.compress(packed(values, ascending), 1)
+
+
+def _received(data: bytes, kind: type, ascending: bool = False) -> np.ndarray:
+    return unpacked(zstandard.decompress(data), kind, ascending)
+
+
+def _places(held: bytes) -> np.ndarray:
+    """The places of the bits that are set."""
+    return np.flatnonzero(np.unpackbits(np.frombuffer(held, np.uint8)))
+
+
+def _held_elsewhere(batches: pa.Table) -> pa.Table:
+    """For each block, a bit for each of its short names in this part: whether another block has it too."""
+    names = [_received(row, np.uint64, ascending=True) for row in batches.column("names").to_pylist()]
+    lowest = min(row[0] for row in names)
+    places = [(row - lowest).astype(np.int64) for row in names]
+    blocks = np.zeros(max(row[-1] for row in places) + 1, np.uint8)
+    for row in places:
+        blocks[row] = np.minimum(blocks[row] + 1, 2)
+    held = pa.array([np.packbits(blocks[row] > 1).tobytes() for row in places], pa.binary())
+    return pa.table({"block": batches.column("block"), "part": batches.column("part"), "held": held})
 
 
 def _add_up(batches: pa.Table) -> pa.Table:
     """Sum the counts of one part over all blocks; answer with those that exceed a block's own."""
-    names = [unpacked(row, np.uint64, ascending=True) for row in batches.column("names").to_pylist()]
+    names = [_received(row, np.uint64, ascending=True) for row in batches.column("names").to_pylist()]
     own = [np.ones(len(row), np.int64) for row in names]
     for counts, repeated in zip(own, batches.column("counts").to_pylist(), strict=True):
-        places, values = unpacked(repeated, np.uint32).reshape(2, -1)
+        places, values = _received(repeated, np.uint32).reshape(2, -1)
         counts[places] = values
     joined, all_own = np.concatenate(names), np.concatenate(own)
     by = np.argsort(joined)
@@ -112,10 +154,11 @@ def _add_up(batches: pa.Table) -> pa.Table:
     totals[by] = np.add.reduceat(all_own[by], np.flatnonzero(first))[group]
     ends = np.cumsum([len(row) for row in names])
     raised = [np.flatnonzero(totals[end - len(row) : end] > counts) for row, counts, end in zip(names, own, ends, strict=True)]
+    held = [_places(row)[at] for row, at in zip(batches.column("held").to_pylist(), raised, strict=True)]
     return pa.table({
         "block": batches.column("block"), "part": batches.column("part"),
-        "places": pa.array([packed(at.astype(np.uint32), ascending=True) for at in raised], pa.binary()),
-        "counts": pa.array([packed(totals[end - len(row) :][at]) for row, at, end in zip(names, raised, ends, strict=True)], pa.binary()),
+        "places": pa.array([_sent(at.astype(np.uint32), ascending=True) for at in held], pa.binary()),
+        "counts": pa.array([_sent(totals[end - len(row) :][at]) for row, at, end in zip(names, raised, ends, strict=True)], pa.binary()),
     })
 
 
