@@ -6,10 +6,10 @@ document's own n-grams do not count for it, so a text is judged by all others.
 
 Documents are dealt into blocks of a few megabytes. Most n-grams occur in one block
 only, where their counts are known already. So a block first sends short names, which
-tell which of its n-grams another block may hold too. Only those it sends in full,
-counted, to the parts of a count table that is partitioned by hash. Each part adds up
-the counts and answers every block with those that other blocks raise. The block joins
-the answers to its n-grams and sums the scores per document.
+tell which of its n-grams another block may hold too. Only of those it sends the rest of
+the name and the count, to the parts of a count table that is partitioned by hash. Each
+part adds up the counts and answers every block with those that other blocks raise. The
+block joins the answers to its n-grams and sums the scores per document.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ SHORT_NAMES_A_BYTE = 4
 _SHIFT = np.uint64(0xD1342543DE82EF95)
 _SHORT = "block int, part int, names binary"
 _HELD = "block int, part int, held binary"
-_COUNTS = "block int, part int, held binary, names binary, counts binary"
+_COUNTS = "block int, part int, rests binary, counts binary"
 _TOTALS = "block int, part int, places binary, counts binary"
 
 
@@ -64,6 +64,8 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
 
     shift = np.uint64(max(64 - (blocks * DEALT_BYTES * SHORT_NAMES_A_BYTE).bit_length(), 0))
 
+    rest = (np.uint64(1) << shift) - np.uint64(1)
+
     def shorten(texts: pa.Table) -> pa.Table:
         known = _grams(texts.column("text"), order).known
         part, edges, ends = _parts(known, blocks)
@@ -77,8 +79,8 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
         for part, first in zip(*[column.tolist() for column in _parts(grams.known, blocks)[:2]], strict=True):
             at = first + _places(held[part])
             if len(at):
-                rows.append((texts.column("block")[0].as_py(), part, held[part], _sent(grams.known[at], ascending=True), _repeated(grams.counts[at])))
-        types = {"block": pa.int32(), "part": pa.int32(), "held": pa.binary(), "names": pa.binary(), "counts": pa.binary()}
+                rows.append((texts.column("block")[0].as_py(), part, _sent(grams.known[at] & rest), _repeated(grams.counts[at])))
+        types = {"block": pa.int32(), "part": pa.int32(), "rests": pa.binary(), "counts": pa.binary()}
         return pa.table({name: pa.array([row[place] for row in rows], kind) for place, (name, kind) in enumerate(types.items())})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -94,9 +96,10 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
         means = pa.array(sums / np.maximum(grams.n_words, 1), mask=~filled)
         return pa.table({"doc_id": texts.column("doc_id"), "n_words": pa.array(grams.n_words), "score": means})
 
-    held = dealt.groupBy("block").applyInArrow(shorten, _SHORT).groupBy("part").applyInArrow(_held_elsewhere, _HELD)
+    shortened = dealt.groupBy("block").applyInArrow(shorten, _SHORT).groupBy("part")
+    held = shortened.applyInArrow(_tell_held, _HELD)
     counted = dealt.groupBy("block").cogroup(held.groupBy("block")).applyInArrow(count, _COUNTS)
-    answers = counted.groupBy("part").applyInArrow(_add_up, _TOTALS)
+    answers = counted.groupBy("part").cogroup(shortened).applyInArrow(lambda counts, names: _add_up(counts, names, shift), _TOTALS)
     id_type = docs.schema[id_column].dataType.simpleString()
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, f"doc_id {id_type}, n_words bigint, score double")
 
@@ -127,21 +130,31 @@ def _places(held: bytes) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(np.frombuffer(held, np.uint8)))
 
 
-def _held_elsewhere(batches: pa.Table) -> pa.Table:
-    """For each block, a bit for each of its short names in this part: whether another block has it too."""
-    names = [_received(row, np.uint64, ascending=True) for row in batches.column("names").to_pylist()]
+def _held_elsewhere(names: list[np.ndarray]) -> list[np.ndarray]:
+    """For each block's short names in a part, whether another block has them too."""
     lowest = min(row[0] for row in names)
     places = [(row - lowest).astype(np.int64) for row in names]
     blocks = np.zeros(max(row[-1] for row in places) + 1, np.uint8)
     for row in places:
         blocks[row] = np.minimum(blocks[row] + 1, 2)
-    held = pa.array([np.packbits(blocks[row] > 1).tobytes() for row in places], pa.binary())
-    return pa.table({"block": batches.column("block"), "part": batches.column("part"), "held": held})
+    return [blocks[row] > 1 for row in places]
+
+
+def _tell_held(shortened: pa.Table) -> pa.Table:
+    names = [_received(row, np.uint64, ascending=True) for row in shortened.column("names").to_pylist()]
+    held = pa.array([np.packbits(row).tobytes() for row in _held_elsewhere(names)], pa.binary())
+    return pa.table({"block": shortened.column("block"), "part": shortened.column("part"), "held": held})
 
 
-def _add_up(batches: pa.Table) -> pa.Table:
+def _add_up(batches: pa.Table, shortened: pa.Table, shift: np.uint64) -> pa.Table:
     """Sum the counts of one part over all blocks; answer with those that exceed a block's own."""
-    names = [_received(row, np.uint64, ascending=True) for row in batches.column("names").to_pylist()]
+    if not batches.num_rows:
+        return pa.table({"block": pa.array([], pa.int32()), "part": pa.array([], pa.int32()), "places": pa.array([], pa.binary()), "counts": pa.array([], pa.binary())})
+    short = [_received(row, np.uint64, ascending=True) for row in shortened.column("names").to_pylist()]
+    held = [np.flatnonzero(row) for row in _held_elsewhere(short)]
+    row_of = {block: row for row, block in enumerate(shortened.column("block").to_pylist())}
+    rows = [row_of[block] for block in batches.column("block").to_pylist()]
+    names = [short[row][held[row]] << shift | _received(rest, np.uint64) for row, rest in zip(rows, batches.column("rests").to_pylist(), strict=True)]
     own = [np.ones(len(row), np.int64) for row in names]
     for counts, repeated in zip(own, batches.column("counts").to_pylist(), strict=True):
         places, values = _received(repeated, np.uint32).reshape(2, -1)
@@ -154,10 +167,10 @@ def _add_up(batches: pa.Table) -> pa.Table:
     totals[by] = np.add.reduceat(all_own[by], np.flatnonzero(first))[group]
     ends = np.cumsum([len(row) for row in names])
     raised = [np.flatnonzero(totals[end - len(row) : end] > counts) for row, counts, end in zip(names, own, ends, strict=True)]
-    held = [_places(row)[at] for row, at in zip(batches.column("held").to_pylist(), raised, strict=True)]
+    answered = [held[row][at] for row, at in zip(rows, raised, strict=True)]
     return pa.table({
         "block": batches.column("block"), "part": batches.column("part"),
-        "places": pa.array([_sent(at.astype(np.uint32), ascending=True) for at in held], pa.binary()),
+        "places": pa.array([_sent(at.astype(np.uint32), ascending=True) for at in answered], pa.binary()),
         "counts": pa.array([_sent(totals[end - len(row) :][at]) for row, at, end in zip(names, raised, ends, strict=True)], pa.binary()),
     })
 
