@@ -22,6 +22,7 @@ from itertools import chain, islice
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,7 +34,7 @@ from monthwise.sources.storage import run_folder
 #: Signs that link tokens: any shared byte, the same last byte, or the same group.
 RELATIONS = ("overlap", "end", "group")
 #: So many different units are remembered from one batch of texts to the next.
-MAX_UNITS = 50_000
+MAX_UNITS = 200_000
 #: Rows of a batch whose units, or whose links, are held at once.
 TEXTS_AT_ONCE = 500
 _ROWS_AT_ONCE = 500
@@ -170,7 +171,7 @@ def align_texts(docs: DataFrame, pair: TokenizerPair, relation: str = "end", id_
 
     ``n_a``, ``n_b``: tokens. ``n_groups``, and ``groups`` as text: the ids of both
     sides, as in ``1,2|3;4|5,6``. ``n_links``, and ``links``: the ids that are linked
-    under one of :data:`RELATIONS`, packed (see :func:`linked_ids`).
+    under one of :data:`RELATIONS`, compressed (see :func:`linked_ids`).
 
     A null or empty text has no tokens, nor has one that the piece model doesn't keep
     byte for byte, such as one with U+2581. Repeated rows give repeated results.
@@ -178,10 +179,10 @@ def align_texts(docs: DataFrame, pair: TokenizerPair, relation: str = "end", id_
     rows = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(pair, relation)
+        aligner, compressor = Aligner(pair, relation), zstandard.ZstdCompressor(level=1)
         for batch in _small(batches, TEXTS_AT_ONCE):
             sums, links, edges, groups = aligner.align(batch.column(1).to_pylist())
-            packed_links = [packed(links[low:high].T.ravel()) for low, high in zip(edges, edges[1:])]
+            packed_links = [compressor.compress(packed(links[low:high].T.ravel())) for low, high in zip(edges, edges[1:])]
             columns = [*map(pa.array, sums.T), pa.array(packed_links, pa.binary()), pa.array(groups, pa.string())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *SIZES, "links", "groups"])
 
@@ -190,8 +191,9 @@ def align_texts(docs: DataFrame, pair: TokenizerPair, relation: str = "end", id_
 
 
 def linked_ids(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All linked ids of a column of packed links, as ``a << 32 | b``, and how many each row has."""
-    pairs = [unpacked(row, np.uint32).reshape(2, -1) for row in links.to_pylist()]
+    """All linked ids of a column of compressed links, as ``a << 32 | b``, and how many each row has."""
+    decompressor = zstandard.ZstdDecompressor()
+    pairs = [unpacked(decompressor.decompress(row), np.uint32).reshape(2, -1) for row in links.to_pylist()]
     a, b = np.concatenate([np.zeros((2, 0), np.uint32), *pairs], axis=1).astype(np.int64)
     return a << 32 | b, np.array([row.shape[1] for row in pairs], np.int64)
 
