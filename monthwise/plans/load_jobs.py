@@ -135,7 +135,7 @@ def landing_to_gaps(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "long-dataset")
     write_long_dataset(spark, folder, path)
     target = run_folder(spark, "star")
-    storable = storable_growth(read_long_csv(spark, path), f"{target}-too-large")
+    storable = storable_growth(read_long_csv(spark, path), f"{target}-too-large").checkpoint()
     loaded = loaded_star(spark, _load_lines(spark, storable, target), target)
     views.register_views(loaded, long_reports.pairs_of(spark, folder))
     return analysis.order_biggest_gaps(spark.table("vw_biggest_gaps"))
@@ -148,14 +148,22 @@ def refresh_from_landing(spark: SparkSession, folder: str, target: str) -> DataF
     """
     path = run_folder(spark, "long-dataset")
     write_long_dataset(spark, folder, path)
-    storable = storable_growth(read_long_csv(spark, path), f"{path}-too-large")
+    storable = storable_growth(read_long_csv(spark, path), f"{path}-too-large").checkpoint()
     return star_refresh.refresh_star(spark, star.keep_keyed_rows(storable), target)
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the delivered long dataset, then refresh it from the landed files; every value added, revised or removed."""
+    """Refresh the star of the delivered long dataset from the landed files; every value added, revised or removed.
+
+    The delivered star is stored as it is, since a refresh also mends rows that a load would refuse.
+    """
     target = run_folder(spark, "star")
-    loaded_star(spark, star_store.load_star(spark, long_reports.kept_lines(spark, folder), target, by_year=True), target)
+    for name, table in long_reports.star_of(spark, folder).tables().items():
+        path = star_store.table_path(target, name)
+        if name == star_refresh.FACT:
+            fact_layout.write_fact_layout(table, path)
+        else:
+            table.write.parquet(path)
     return refresh_from_landing(spark, folder, target)
 
 
