@@ -91,14 +91,14 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """The archived records of committed ingests, in the archive's columns.
 
     The semi-join is on ``ingest_id``, whose distinct values number the
-    ingests run, so the ledger side stays small and is broadcast by size.
+    ingests run, so the ledger side is small and the records aren't moved.
     """
     path = records_path(root)
     if not _exists(spark, path):
         return spark.createDataFrame([], RECORDS).select(*ARCHIVE_COLUMNS)
     records = spark.read.schema(RECORDS).parquet(path)
     committed = read_ledger(spark, root).select("ingest_id").distinct()
-    return records.join(committed, "ingest_id", "left_semi").select(*ARCHIVE_COLUMNS)
+    return records.join(F.broadcast(committed), "ingest_id", "left_semi").select(*ARCHIVE_COLUMNS)
 
 
 def snapshot_files(landed_files: DataFrame, file_records: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def ingest(spark: SparkSession, snapshots: DataFrame, file_records: DataFrame, r
     )
     if new_files.isEmpty():
         return IngestOutcome(ingest_id, 0)
-    records = file_records.join(new_files, "file_id").select(
+    records = file_records.join(landing.sent_to_records(new_files), "file_id").select(
         "series_key",
         "snapshot_ts",
         "file_id",
@@ -153,9 +153,7 @@ def ingest(spark: SparkSession, snapshots: DataFrame, file_records: DataFrame, r
         .partitionBy("snapshot_date")
         .parquet(records_path(root))
     )
-    counts = file_records.join(new_files.select("file_id"), "file_id").groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    counts = file_records.groupBy("file_id").agg(F.count(F.lit(1)).alias("records"))
     ledger = new_files.join(counts, "file_id", "left").select(
         F.lit(ingest_id).alias("ingest_id"),
         "file_id",
@@ -166,8 +164,9 @@ def ingest(spark: SparkSession, snapshots: DataFrame, file_records: DataFrame, r
     )
     # One file per ingest: its rename is the ingest's atomic commit, so a stop
     # never leaves some of an ingest's files ledgered and others not. The
-    # ledger holds one small row per file, not the records.
-    ledger.coalesce(1).write.mode("append").parquet(ledger_path(root))
+    # ledger holds one small row per file, not the records. The rows are shuffled
+    # to that one task; coalesce would also have it count all records.
+    ledger.repartition(1).write.mode("append").parquet(ledger_path(root))
     return IngestOutcome(ingest_id, new_files.count())
 
 

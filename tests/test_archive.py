@@ -68,3 +68,28 @@ def test_non_snapshots_and_copies(spark):
     archive.archive_landing(spark, files, records, root)
     got = sorted(normalise(archive.read_archive(spark, root).select("file_id", "record_no", "snapshot_date").collect()))
     assert got == [(1, 0, "2024-01-01"), (1, 1, "2024-01-01"), (2, 0, "2024-02-01"), (2, 1, "2024-02-01")]
+
+
+def test_no_task_of_an_ingest_gathers_all_records(spark, monkeypatch):
+    """The ledger's single file is written from counts, not from the records; its task reads few rows."""
+    files = spark.range(40).select(
+        (F.col("id") + 1).alias("file_id"), F.concat(F.lit("/l/"), "id").alias("path"),
+        F.format_string("cpi_20240101_1200%02d.csv", "id").alias("file_name"), F.lit(10).cast("long").alias("size_bytes"), F.lit(datetime.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("modified_at"),
+    )
+    records = spark.range(40_000).select(
+        (F.col("id") % 40 + 1).alias("file_id"), F.floor(F.col("id") / 40).cast("int").alias("record_no"), F.lit("2024 JAN").alias("cell_1"), F.lit("1.0").alias("cell_2"), F.lit(None).cast("string").alias("cell_3"),
+    )
+    ledgers = []
+    written = type(records).write.fget
+
+    def noted(frame):
+        if "ingested_at" in frame.columns:
+            ledgers.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return written(frame)
+
+    monkeypatch.setattr(type(records), "write", property(noted))
+    root = run_folder(spark, "archive")
+    assert archive.archive_landing(spark, files, records, root).files_archived == 40
+    assert ledgers and "Repartition 1, false" not in ledgers[0]
+    assert archive.read_ledger(spark, root).agg(F.sum("records")).first()[0] == archive.read_archive(spark, root).count() == 40_000
+    assert len(archive.read_ledger(spark, root).inputFiles()) == 1
