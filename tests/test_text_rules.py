@@ -61,3 +61,14 @@ def test_long_dataset_is_read_by_header_name(spark, scratch_dir):
     row = read_long_csv(spark, f"{scratch_dir}/long").first()
     assert row["line_no"] == 2
     assert [row[name] for name in LONG_FIELDS] == [f"text of {name}" for name in LONG_FIELDS]
+
+
+def test_filters_do_not_repeat_the_parsing(spark):
+    """Kept rows are filtered on their parsed values, each parsed by one expression a row."""
+    from monthwise.operators import cleaning
+
+    records = spark.range(3).selectExpr("'a' series_key", "id file_id", "0 record_no", "concat('2024 ', element_at(array('JAN', 'Q1', 'feb'), int(id + 1))) period", "' 1.5 ' value").checkpoint()
+    kept = cleaning.keep_numeric_rows(cleaning.keep_monthly_rows(records))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast") == 1 and plan.count("make_date") == 1
+    assert sorted((r.file_id, r.date.isoformat(), r.value) for r in kept.collect()) == [(0, "2024-01-01", 1.5), (2, "2024-02-01", 1.5)]
