@@ -6,17 +6,17 @@ Two outputs under one root:
     the chosen snapshot of each registered series, one version per
     micro-batch (:mod:`monthwise.streaming.versions`);
 ``rows/``
-    the long rows of every snapshot that was ever chosen, partitioned by
-    ``file_id``.
+    the long rows of every snapshot that was ever chosen, one version per
+    micro-batch that chose any. A chosen snapshot names the batch that wrote its rows.
 
 Each batch compares the newest registered snapshot it brings for a series
 with the current choice (greatest modified_at, ties to the greatest path).
 When the new one wins, the series' rows are built from that file alone, as
-the batch transform builds them, and written to the file's own partition;
-then the new choice is written as the batch's version. The dataset is the
+the batch transform builds them, and written with those of the batch's other
+winners; then the new choice is written as the batch's version. The dataset is the
 rows whose file is chosen in the newest finished version, so readers see
 either the old or the new rows of a series, never a mix, and a batch
-replayed after a restart rewrites the same partitions and the same version.
+replayed after a restart rewrites the same versions.
 
 A chosen snapshot that cannot be transformed gets no rows. It fails a reader only as
 long as no later snapshot replaces it, so the result doesn't depend on the batches.
@@ -45,6 +45,7 @@ CHOSEN = StructType(
         StructField("modified_at", TimestampNTZType(), True),
         StructField("data_start", IntegerType(), True),
         StructField("too_wide", BooleanType(), True),
+        StructField("batch", LongType(), True),
     ]
 )
 
@@ -64,6 +65,9 @@ ROWS = StructType(
     ]
 )
 
+# Rows read back also have the batch that wrote them, from the name of its folder.
+STORED_ROWS = StructType([*ROWS.fields, StructField("batch", LongType(), True)])
+
 
 def chosen_root(root: str) -> str:
     return f"{root.rstrip('/')}/chosen"
@@ -73,18 +77,19 @@ def rows_root(root: str) -> str:
     return f"{root.rstrip('/')}/rows"
 
 
-def long_rows_of(files: DataFrame, file_records: DataFrame, series_catalog: DataFrame) -> DataFrame:
+def long_rows_of(files: DataFrame, file_records: DataFrame, series_catalog: DataFrame, largest_file: int | None = None) -> DataFrame:
     """Long rows of the given snapshot files, each series from its one file.
 
     ``files`` carries series_key, file_id and data_start; the steps are those
     of the batch transform: data start, monthly periods, numeric values,
-    row features per series, registry labels.
+    row features per series, registry labels. No file has more than
+    ``largest_file`` records, if given.
     """
     records = landing.data_start_records(files, file_records).select(
         "series_key", "file_id", "record_no", F.col("cell_1").alias("period"), F.col("cell_2").alias("value")
     )
     numeric = cleaning.keep_numeric_rows(cleaning.keep_monthly_rows(records))
-    featured = sequence.with_row_features(numeric, group=("series_key",), order=("date", "record_no"))
+    featured = sequence.with_row_features(numeric, group=("series_key",), order=("date", "record_no"), size_bound=largest_file)
     return cleaning.attach_metadata(featured, series_catalog).select(*ROWS.fieldNames())
 
 
@@ -93,24 +98,14 @@ def update(spark: SparkSession, batch: DataFrame, batch_id: int, file_records: D
     ensure_checkpoint_dir(spark)
     previous = versions.read_latest(spark, chosen_root(root), CHOSEN, before=batch_id)
     files = batch.select("file_id", "path", "file_name", "modified_at")
-    records = file_records.join(files.select("file_id"), "file_id", "left_semi")
-    catalog = landing.snapshot_catalog(files, landing.file_profiles(records))
-    arrived = landing.registered_snapshots(catalog, series_catalog).select(*CHOSEN.fieldNames())
+    records = landing.only_records_of(files, file_records)
+    catalog = landing.snapshot_catalog(files, landing.file_profiles(records)).checkpoint()
+    arrived = landing.registered_snapshots(catalog, series_catalog).withColumn("batch", F.lit(batch_id).cast("bigint")).select(*CHOSEN.fieldNames())
     chosen = landing.choose_latest(previous.unionByName(arrived)).select(*CHOSEN.fieldNames()).checkpoint(eager=True)
-    before = previous.select("series_key", F.col("file_id").alias("previous_file"))
-    changed = chosen.join(before, "series_key", "left").where(
-        F.col("previous_file").isNull() | (F.col("previous_file") != F.col("file_id"))
-    )
-    usable = changed.where(F.col("data_start").isNotNull() & ~F.col("too_wide"))
+    usable = chosen.where((F.col("batch") == batch_id) & F.col("data_start").isNotNull() & ~F.col("too_wide"))
     if not usable.isEmpty():
-        rows = long_rows_of(usable, records, series_catalog)
-        (
-            rows.repartition("file_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_id")
-            .parquet(rows_root(root))
-        )
+        largest_file = catalog.agg(F.max("records")).first()[0]
+        versions.write_version(long_rows_of(usable, records, series_catalog, largest_file), rows_root(root), batch_id)
     versions.write_version(chosen, chosen_root(root), batch_id)
 
 
@@ -133,14 +128,13 @@ def start(
 def read_long(spark: SparkSession, root: str) -> DataFrame:
     """The maintained long dataset in series, date and record order.
 
-    Only partitions of chosen files are read: the chosen table is one row
-    per series, and the semi-join on the partition column lets dynamic
-    partition pruning skip every superseded snapshot.
+    The chosen table is one row per series. Batches whose snapshots are all
+    superseded are skipped by dynamic partition pruning.
     """
     chosen = versions.read_latest(spark, chosen_root(root), CHOSEN)
     if chosen.isEmpty():
         return spark.createDataFrame([], ROWS).select(*LONG_COLUMNS)
     landing.require_valid(chosen)
-    rows = spark.read.schema(ROWS).parquet(rows_root(root))
-    kept = rows.join(chosen.select("file_id"), "file_id", "left_semi")
+    rows = spark.read.schema(STORED_ROWS).parquet(rows_root(root))
+    kept = rows.join(landing.sent_to_records(chosen.select("batch", "file_id")), ["batch", "file_id"], "left_semi")
     return kept.orderBy("series_key", "date", "record_no").select(*LONG_COLUMNS)

@@ -116,3 +116,14 @@ def test_fetch_status_counts_copies_once(spark):
         ("20240101_000000", "cpi", 2, True, 200, True),
         ("20240101_000000", "old", 1, False, 404, False),
     ]
+
+
+def test_rows_are_stored_by_batch_not_by_file(spark):
+    """However many series a batch brings, it adds one folder; a snapshot that arrives again keeps its rows once."""
+    files, records = _landing(spark)
+    root = run_folder(spark, "long-stream")
+    for batch in range(2):
+        long_stream.update(spark, files, batch, records, _registry(spark), root)
+    folders = {path.split("/rows/")[1].split("/")[0] for path in spark.read.parquet(long_stream.rows_root(root)).inputFiles()}
+    assert folders <= {"batch=0", "batch=1"}
+    assert [v[1] for v in _values(spark, root)] == [2.0, 3.0, 4.0, 5.0]
