@@ -6,8 +6,7 @@ already in the archive's ledger, and its records become visible only once
 its ledger rows are written, so a batch replayed after a stop adds nothing
 twice and loses nothing.
 
-Only the batch's own files are looked up in ``file_records``: the batch's
-file ids go into a semi-join, which Spark broadcasts when the batch is small.
+Only the batch's own files are looked up in ``file_records``.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from monthwise.sinks import archive
+from monthwise.sources import landing
 
 
 def start(landed: DataFrame, file_records: DataFrame, root: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -23,7 +23,7 @@ def start(landed: DataFrame, file_records: DataFrame, root: str, checkpoint: str
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         files = batch.select("file_id", "path", "file_name", "modified_at")
-        records = file_records.join(files.select("file_id"), "file_id", "left_semi")
+        records = landing.only_records_of(files, file_records)
         archive.ingest(batch.sparkSession, archive.snapshot_files(files, records), records, root)
 
     return (
