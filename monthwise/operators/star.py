@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions import STORAGE_DECIMAL, calendar_columns, coerce_date, coerce_numeric, fits_storage_decimal, null_non_finite, to_storage_decimal
+from monthwise.operators.cleaning import computed_once
 
 MEASURES = ("value", "yoy_change", "rolling_3m")
 SERIES_FIELDS = ("series_key", "series_id", "series_name", "unit", "source")
@@ -22,7 +23,7 @@ LINE_ORDER = ("part_file", "line_no")
 
 def with_date_id(lines: DataFrame) -> DataFrame:
     """Scanned lines with ``date_id``, the date text as a date or null."""
-    return lines.withColumn("date_id", coerce_date(F.col("date")))
+    return computed_once(lines.withColumn("date_id", coerce_date(F.col("date"))), "date_id")
 
 
 def keep_keyed_rows(lines: DataFrame) -> DataFrame:
@@ -44,9 +45,10 @@ def quarantine_long_rows(lines: DataFrame) -> DataFrame:
 
 def finite_measures(kept: DataFrame) -> DataFrame:
     """The three measures read by the strict number grammar, infinities as null."""
-    return kept.select(
+    numbers = computed_once(kept.withColumns({m: coerce_numeric(F.col(m)) for m in MEASURES}), *MEASURES)
+    return numbers.select(
         *[c for c in kept.columns if c not in MEASURES],
-        *[null_non_finite(coerce_numeric(F.col(m))).alias(m) for m in MEASURES],
+        *[null_non_finite(F.col(m)).alias(m) for m in MEASURES],
     )
 
 

@@ -81,3 +81,13 @@ def test_gap_streaks_break_at_gaps_and_missing_months(spark):
         (day(2020, 6, 1), day(2020, 6, 1), 1, Decimal("-0.200000")),
         (day(2020, 12, 1), day(2021, 1, 1), 2, Decimal("-0.400000")),
     ]
+
+
+def test_measures_are_parsed_once(spark):
+    """The test for values too large to store reads each of the three measures by one expression."""
+    from monthwise.operators import star
+
+    lines = spark.createDataFrame([("1", "2", "1e13"), ("1", "inf", None)], "value string, yoy_change string, rolling_3m string").checkpoint()
+    large = star.overflowing_rows(lines)
+    assert large._jdf.queryExecution().optimizedPlan().toString().count("inf(inity)") == 3
+    assert [row.rolling_3m for row in large.collect()] == [1e13]
