@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from monthwise.functions import STORAGE_DECIMAL, clean_period_text, coerce_numeric, long_date, null_non_finite, rounded_mean, strip_blank, to_storage_decimal
+from monthwise.operators.cleaning import computed_once
 from monthwise.sources.storage import ensure_checkpoint_dir
 
 #: What a snapshot's preamble calls the fields of the registry.
@@ -65,8 +66,9 @@ def check_period_averages(records: DataFrame, monthly: DataFrame) -> DataFrame:
     A month counts for its year and its quarter, with its first value unless infinite.
     The difference is given for whole periods only.
     """
-    period, published = clean_period_text(F.col("cell_1")), null_non_finite(coerce_numeric(F.col("cell_2")))
-    figures = records.select("series_key", "file_id", "record_no", period.alias("period"), published.alias("number")).where(
+    period, published = clean_period_text(F.col("cell_1")), coerce_numeric(F.col("cell_2"))
+    said = records.select("series_key", "file_id", "record_no", period.alias("period"), published.alias("number"))
+    figures = computed_once(said, "period", "number").withColumn("number", null_non_finite(F.col("number"))).where(
         F.col("period").rlike(r"^[0-9]{4}( [Qq][1-4])?\z") & F.col("number").isNotNull()
     )
     firsts = monthly.groupBy("file_id", "date").agg(F.min_by("value", "record_no").alias("value"))

@@ -159,3 +159,13 @@ def test_correlations_of_gappy_and_nearly_constant_rows():
                 assert np.isnan(found[a, b])
             else:
                 assert found[a, b] == pytest.approx(np.corrcoef(rows[a][shared], rows[b][shared])[0, 1], abs=1e-9)
+
+
+def test_published_figures_are_parsed_once(spark):
+    from monthwise.operators import published_facts
+
+    records = spark.createDataFrame([("a", 1, 0, "2020", "1.5"), ("a", 1, 1, "2020 Q5", "2")], "series_key string, file_id long, record_no int, cell_1 string, cell_2 string").checkpoint()
+    monthly = spark.createDataFrame([(1, datetime.date(2020, 1, 1), 1.0, 2)], "file_id long, date date, value double, record_no int").checkpoint()
+    checked = published_facts.check_period_averages(records, monthly)
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("inf(inity)") == 1
+    assert [(row.period, row.months) for row in checked.collect()] == [("2020", 1)]
