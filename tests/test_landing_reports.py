@@ -49,3 +49,17 @@ def test_snapshots_without_data_are_listed(spark, medium_folder, scratch_dir):
     snapshots = landing_reports.snapshot_identity(spark, medium_folder).where("is_snapshot")
     assert {row["reason"] for row in rejected.collect()} == {"no data row in first 200 records"}
     assert sorted(row[0] for row in snapshots.join(kept, "file_id", "left_anti").select("file_id").collect()) == sorted(row["file_id"] for row in rejected.collect())
+
+
+def _shuffled_cells(spark, frame):
+    """Whether the plan moves records, with their cells, to find those of the wanted files."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_records_of_chosen_snapshots_are_not_moved(spark, small_folder):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert not _shuffled_cells(spark, landing_reports.scan_raw_csv(spark, small_folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
