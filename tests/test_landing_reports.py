@@ -63,3 +63,11 @@ def test_records_of_chosen_snapshots_are_not_moved(spark, small_folder):
         assert not _shuffled_cells(spark, landing_reports.scan_raw_csv(spark, small_folder))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_records_after_the_preamble_are_not_moved(spark, small_folder):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert not _shuffled_cells(spark, landing_reports.skip_preamble(spark, small_folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
