@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from monthwise.functions import null_non_finite, to_storage_decimal
 from monthwise.operators.analysis import PAIR_KEY, distinct_pairs
+from monthwise.sources.landing import sent_to_records
 from monthwise.sources.storage import ensure_checkpoint_dir
 
 
@@ -34,9 +35,10 @@ def refresh_history(rows: DataFrame, snapshots: DataFrame, comparison_pairs: Dat
     week = first_monday(F.col("modified_at"))
     seen = usable.groupBy("series_key", week.alias("week")).agg(F.max_by("file_id", F.struct("modified_at", "path")).alias("file_id")).checkpoint()
     last_week = seen.agg(F.max("week")).scalar()
-    stretches = _stretches(seen, distinct_pairs(comparison_pairs), last_week)
+    stretches = _stretches(seen, distinct_pairs(comparison_pairs), last_week).checkpoint()
 
-    known = values.where("value is not null")
+    compared = stretches.select(F.explode(F.array("base_file_id", "other_file_id")).alias("file_id")).distinct()
+    known = values.where("value is not null").join(sent_to_records(compared), "file_id", "left_semi")
     base = stretches.join(known.select(F.col("file_id").alias("base_file_id"), "date", F.col("value").alias("base_value")), "base_file_id")
     both = base.join(known.select(F.col("file_id").alias("other_file_id"), "date", "value"), ["other_file_id", "date"])
     gap = F.col("value") - F.col("base_value")

@@ -23,8 +23,7 @@ def _gaps(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_history(spark: SparkSession, folder: str) -> DataFrame:
     """The gaps each pair would have shown in every weekly refresh since the first delivery."""
     area = Landing(spark, folder)
-    usable = area.usable_snapshots()
-    return refreshes.refresh_history(area.numeric(usable), usable, pairs_of(spark, folder))
+    return refreshes.refresh_history(area.vintages(), area.usable_snapshots(), pairs_of(spark, folder))
 
 
 def lead_lag(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from monthwise.plans import landing_reports, landing_reports_sql
@@ -71,3 +73,13 @@ def test_records_after_the_preamble_are_not_moved(spark, small_folder):
         assert not _shuffled_cells(spark, landing_reports.skip_preamble(spark, small_folder))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("report", ["quality", "vintages"])
+def test_more_records_are_compared_by_more_tasks(spark, small_folder, monkeypatch, report):
+    """A task's months are bounded: the number of tasks follows the records, not a setting."""
+    monkeypatch.setattr(landing_reports, "RECORDS_A_TASK", 100)
+    records = spark.read.parquet(f"{small_folder}/file_records.parquet").count()
+    frame = landing_reports.file_quality_report(spark, small_folder) if report == "quality" else landing_reports.vintage_revisions(spark, small_folder)
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(file_id#\d+L, (\d+)\), REPARTITION", frame._jdf.queryExecution().executedPlan().toString())]
+    assert tasks and min(tasks) > records / 200
