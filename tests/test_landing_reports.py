@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import re
 
 import pytest
 
+from monthwise.operators import vintages
 from monthwise.plans import landing_reports, landing_reports_sql
 from tests.oracle import assert_same
 
@@ -83,3 +85,32 @@ def test_more_records_are_compared_by_more_tasks(spark, small_folder, monkeypatc
     frame = landing_reports.file_quality_report(spark, small_folder) if report == "quality" else landing_reports.vintage_revisions(spark, small_folder)
     tasks = [int(n) for n in re.findall(r"hashpartitioning\(file_id#\d+L, (\d+)\), REPARTITION", frame._jdf.queryExecution().executedPlan().toString())]
     assert tasks and min(tasks) > records / 200
+
+
+def test_older_snapshots_are_read_only_if_a_newer_one_has_no_rows(spark, scratch_dir, monkeypatch):
+    """Made-up deliveries: all four of series a have rows, the last of series b has no number."""
+    values = {1: "1", 2: "2", 3: "3", 4: "4", 11: "1", 12: "1", 13: "5", 14: "none"}
+    names = {file: f"{'a' if file < 10 else 'b'}_2024010{file % 10}_000000.csv" for file in values}
+    days = {file: datetime.datetime(2024, 1, file % 10) for file in values}
+    tables = {
+        "series_catalog": [(key, key, key, key, key, key) for key in "ab"],
+        "landed_files": [(file, name, name, 1, days[file]) for file, name in names.items()],
+        "file_records": [(file, 0, "2010 JAN", value, None) for file, value in values.items()],
+    }
+    columns = {
+        "series_catalog": "series_key string, series_id string, series_name string, unit string, source string, file_prefix string",
+        "landed_files": "file_id bigint, path string, file_name string, size_bytes bigint, modified_at timestamp_ntz",
+        "file_records": "file_id bigint, record_no int, cell_1 string, cell_2 string, cell_3 string",
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, columns[name]).write.parquet(f"{scratch_dir}/{name}.parquet")
+    read, first_per_date = set(), vintages.first_per_date
+
+    def noted(rows):
+        read.update(row["file_id"] for row in rows.select("file_id").distinct().collect())
+        return first_per_date(rows)
+
+    monkeypatch.setattr(vintages, "first_per_date", noted)
+    found = landing_reports.snapshot_changes(spark, scratch_dir).collect()
+    assert sorted(tuple(row) for row in found) == [("a", 4, 3, 0, 0, 1, 0), ("b", 13, 12, 0, 0, 1, 0)]
+    assert read == {3, 4, 11, 12, 13}
