@@ -9,6 +9,7 @@ import pytest
 
 from monthwise.operators import vintages
 from monthwise.plans import landing_reports, landing_reports_sql
+from monthwise.sources import landing
 from tests.oracle import assert_same
 
 CASES = [
@@ -114,3 +115,8 @@ def test_older_snapshots_are_read_only_if_a_newer_one_has_no_rows(spark, scratch
     found = landing_reports.snapshot_changes(spark, scratch_dir).collect()
     assert sorted(tuple(row) for row in found) == [("a", 4, 3, 0, 0, 1, 0), ("b", 13, 12, 0, 0, 1, 0)]
     assert read == {3, 4, 11, 12, 13}
+
+
+def test_millions_of_files_do_not_move_the_records(spark):
+    files, records = spark.range(2_000_000).toDF("file_id"), spark.range(10).toDF("file_id")
+    assert not _shuffled_cells(spark, landing.records_of(files, records, ["file_id"]))
