@@ -120,3 +120,8 @@ def test_older_snapshots_are_read_only_if_a_newer_one_has_no_rows(spark, scratch
 def test_millions_of_files_do_not_move_the_records(spark):
     files, records = spark.range(2_000_000).toDF("file_id"), spark.range(10).toDF("file_id")
     assert not _shuffled_cells(spark, landing.records_of(files, records, ["file_id"]))
+
+
+def test_values_of_a_month_are_moved_once(spark, small_folder):
+    plan = landing_reports.vintage_revisions(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(series_key#\d+, date#\d+", plan)) == 1
