@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -38,11 +39,12 @@ def test_edit_distance_and_near_lines(spark):
         assert line_dedup.near_lines(frame, edits).count() == pairs.where(exact <= edits).count()
 
 
-def test_longer_lines_may_differ_by_more_edits(spark):
+@pytest.mark.parametrize("letters", ["abcdefgé ", "bcdfghé "])
+def test_longer_lines_may_differ_by_more_edits(spark, letters):
     rng = random.Random(3)
     lines = set()
     for size in [*range(8, 70, 3), 90, 127, 130, 260, 500, 790, 900, 1500]:
-        line = "".join(rng.choice("abcdefgé ") for _ in range(size))
+        line = "".join(rng.choice(letters) for _ in range(size))
         lines.add(line)
         for edits in {1, 2, 3, size // 20 + 1, max(size // 20, 1)}:
             for spread in (range(edits), range(0, size, -(-size // edits))):
@@ -58,6 +60,14 @@ def test_longer_lines_may_differ_by_more_edits(spark):
     assert {(row["a"], row["b"]) for row in line_dedup.near_lines(frame).collect()} == expected
 
 
+def test_lines_without_a_near_line_are_hardly_moved(spark):
+    rng = random.Random(5)
+    lines = spark.createDataFrame([("".join(rng.choice("abcdefgh ") for _ in range(400)),) for _ in range(200)], "line string")
+    seeds, probes = line_dedup._seeds(lines, None), line_dedup._probes(lines)
+    assert seeds.count() <= 200 * 21 < probes.count() / 4
+    assert line_dedup._known(probes, seeds).count() <= 1.01 * seeds.count()
+
+
 def test_repeated_lines_name_later_copies(spark):
     line = "This line is long enough to take part in it."
     rows = [(1, f"{line}\nshort"), (2, f"short\n{line[:-1]}!\n{line}"), (3, None), (None, "")]
